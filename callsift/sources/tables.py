@@ -86,3 +86,24 @@ class VersionedTable:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         df.select(*cols).write.mode("errorifexists").parquet(self._dir(version))
         return version
+
+    def is_committed(self, version: int) -> bool:
+        return self.fs.exists(f"{self._dir(version)}/_SUCCESS")
+
+    def latest_before(self, version: int) -> int:
+        """The newest committed version older than ``version``."""
+        return max(v for v in self.versions() if v < version)
+
+    def commit_as(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as snapshot ``version`` unless that version is already committed.
+
+        Returns False when it was (a replayed write). Used by jobs that number
+        snapshots by their own progress, such as a stream's batch id.
+        """
+        path = self._dir(version)
+        if self.is_committed(version):
+            return False
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        df.select(*cols).write.mode("overwrite").parquet(path)
+        return True
+
