@@ -29,6 +29,7 @@ from callsift.operators import audit, clean as clean_ops, upsert as upsert_ops,
 from callsift.plans import stages
 from callsift.schema import CALLS_COLUMNS, INGESTION_LOG_COLUMNS, INGESTION_LOG_SCHEMA, KEY
 from callsift.session import FileSystem
+from callsift.sources import files as sinks
 from callsift.sources.jsonlines import parse_call_lines
 from callsift.sources.tables import VersionedTable
 
@@ -168,9 +169,9 @@ class PerFileLoad:
         annotated = self.spark.read.parquet(annotated_path)
 
         rejected = validate.rejected_rows(annotated).drop("first_seq", "run_timestamp", "input_file")
-        rejected.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("source_file").json(f"{out}/invalid_records")
+        sinks.write_json_records(rejected, f"{out}/invalid_records")
         audits = audit.run_audit_counts(annotated, by=["source_file"]).join(files, "source_file")
-        audits.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/run_logs")
+        sinks.write_json_records(audits, f"{out}/run_logs")
 
         valid = validate.valid_rows(annotated)
         cleaned = clean_ops.clean(valid, scope=["source_file"], keep=["first_seq"])
