@@ -14,7 +14,7 @@ All three are ``TIMESTAMP_NTZ`` and do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.schema import LOCAL_OFFSET, LOCAL_OFFSET_MINUTES
@@ -24,28 +24,14 @@ ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)"
     r"(Z|[+-]\d{2}:\d{2})?\z"
 )
-_WITH_HOUR_ONLY = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _base_text(c: Column) -> Column:
-    """The date-time part without its offset; null when the text is not in the accepted form."""
-    base = F.regexp_extract(c, ISO_PATTERN, 1)
-    base = F.when(base.rlike(_WITH_HOUR_ONLY), F.concat(base, F.lit(":00"))).otherwise(base)
-    return F.when(c.rlike(ISO_PATTERN), base)
-
-
-def _zone_text(c: Column) -> Column:
-    return F.regexp_extract(c, ISO_PATTERN, 2)
-
-
-def offset_seconds(c: Column | str) -> Column:
-    """Written UTC offset in seconds: 0 for naive text and ``Z``; null when out of range."""
-    c = _col(c)
-    zone = _zone_text(c)
+def _zone_offset(zone: Column) -> Column:
+    """Seconds of a written offset ('' and 'Z' are 0); null when out of range."""
     hh = F.substring(zone, 2, 2).cast("int")
     mm = F.substring(zone, 5, 2).cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
@@ -55,11 +41,39 @@ def offset_seconds(c: Column | str) -> Column:
     )
 
 
+def _wall_from(base: Column, offset: Column) -> Column:
+    """Wall time from the date-time part; an hour without minutes gets ':00' so it parses."""
+    text = F.when(F.length(base) == 13, F.concat(base, F.lit(":00"))).otherwise(base)
+    return F.when((base != "") & offset.isNotNull(), text.try_cast("timestamp_ntz"))
+
+
+def with_time_parts(df: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Add ``<prefix>_wall``, ``<prefix>_off`` and ``<prefix>_inst`` for a time column.
+
+    The text is matched once (one extraction per group) and the parts are
+    projected in stages, so each regular expression runs once per row.
+    """
+    c = F.col(column)
+    df = df.withColumns({
+        f"{prefix}_base": F.regexp_extract(c, ISO_PATTERN, 1),
+        f"{prefix}_zone": F.regexp_extract(c, ISO_PATTERN, 2),
+    })
+    df = df.withColumn(f"{prefix}_off", _zone_offset(F.col(f"{prefix}_zone")))
+    df = df.withColumn(f"{prefix}_wall", _wall_from(F.col(f"{prefix}_base"), F.col(f"{prefix}_off")))
+    df = df.withColumn(f"{prefix}_inst", F.timestamp_add("SECOND", -F.col(f"{prefix}_off"), F.col(f"{prefix}_wall")))
+    return df.drop(f"{prefix}_base", f"{prefix}_zone")
+
+
+def offset_seconds(c: Column | str) -> Column:
+    """Written UTC offset in seconds: 0 for naive text and ``Z``; null when out of range or not well formed."""
+    c = _col(c)
+    return F.when(F.regexp_extract(c, ISO_PATTERN, 1) != "", _zone_offset(F.regexp_extract(c, ISO_PATTERN, 2)))
+
+
 def wall_time(c: Column | str) -> Column:
     """Written date and time with any offset dropped; null unless well formed."""
     c = _col(c)
-    wall = _base_text(c).try_cast("timestamp_ntz")
-    return F.when(offset_seconds(c).isNotNull(), wall)
+    return _wall_from(F.regexp_extract(c, ISO_PATTERN, 1), offset_seconds(c))
 
 
 def is_well_formed(c: Column | str) -> Column:

@@ -48,40 +48,37 @@ def enrich(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Amount: the JSON number as DOUBLE, ``true`` as 1; missing becomes 0 with
     ``is_amount_imputed`` set. The retry flag is the JSON boolean.
     """
-    start_wall = ts.wall_time("start_time")
-    end_wall = ts.wall_time("end_time")
-    local_start = ts.to_local(start_wall)
-    local_end = ts.to_local(end_wall)
-    micros = ts.micros_between(start_wall, end_wall)
-    amount = jv.as_double("amount_promised")
-    imputed = jv.is_missing("amount_promised")
-
-    staged = df.withColumns({
-        "_start": local_start,
-        "_end": local_end,
-        "_micros": micros,
+    staged = ts.with_time_parts(df, "start_time", "_start")
+    staged = ts.with_time_parts(staged, "end_time", "_end")
+    staged = jv.with_json_parts(staged, "amount_promised", "_amount")
+    staged = jv.with_json_parts(staged, "retry_flag", "_flag")
+    staged = staged.withColumns({
+        "_ls": ts.to_local("_start_wall"),
+        "_le": ts.to_local("_end_wall"),
+        "_micros": ts.micros_between("_start_wall", "_end_wall"),
+        "_imputed": jv.parts_missing("amount_promised", "_amount"),
     })
     return staged.select(
         *[F.col(c) for c in keep],
         F.col("call_id"),
         F.col("agent_id"),
         F.col("customer_phone"),
-        F.col("_start").alias("start_time"),
-        F.col("_end").alias("end_time"),
+        F.col("_ls").alias("start_time"),
+        F.col("_le").alias("end_time"),
         F.col("call_outcome"),
         F.col("language"),
         F.col("disposition_code"),
-        F.when(imputed, F.lit(0.0)).otherwise(amount).alias("amount_promised"),
-        jv.as_boolean("retry_flag").alias("retry_flag"),
+        F.when(F.col("_imputed"), F.lit(0.0)).otherwise(jv.parts_double("_amount")).alias("amount_promised"),
+        jv.parts_boolean_value("_flag").alias("retry_flag"),
         F.call_function("div", F.col("_micros"), F.lit(1_000_000)).cast("long").alias("call_duration_seconds"),
-        F.hour("_start").cast("int").alias("call_hour"),
-        F.to_date("_start").alias("call_date"),
-        (F.weekday("_start") >= 5).alias("is_weekend"),
+        F.hour("_ls").cast("int").alias("call_hour"),
+        F.to_date("_ls").alias("call_date"),
+        (F.weekday("_ls") >= 5).alias("is_weekend"),
         F.when(F.col("_micros") < SHORT_BELOW_SECONDS * 1_000_000, F.lit("short"))
         .when(F.col("_micros") <= MEDIUM_UP_TO_SECONDS * 1_000_000, F.lit("medium"))
         .otherwise(F.lit("long"))
         .alias("duration_bucket"),
-        imputed.alias("is_amount_imputed"),
+        F.col("_imputed").alias("is_amount_imputed"),
     )
 
 

@@ -49,7 +49,10 @@ def fit(cells: DataFrame, reg_param: float = 1e-4):
 
 
 def connect_probability_table(calls: DataFrame, reg_param: float = 1e-4) -> DataFrame:
-    """Per observed cell: calls, connected calls, the observed rate and the model's connect probability."""
+    """Per observed cell: calls, connected calls, the observed rate and the model's connect probability.
+
+    weekday counts from 0 for Monday; a null feature is its own cell.
+    """
     cells = weighted_cells(call_features(calls)).persist()
     model = fit(cells, reg_param)
     observed = cells.groupBy(*FEATURES).agg(
@@ -58,8 +61,13 @@ def connect_probability_table(calls: DataFrame, reg_param: float = 1e-4) -> Data
     )
     scored = model.transform(observed.withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
     prob = F.get(vector_to_array(F.col("probability")), 1)
+    known = {c: F.when(F.col(c) != "unknown", F.col(c)) for c in FEATURES}
     return scored.select(
-        *FEATURES, "calls", "connected_calls",
+        known["language"].alias("language"),
+        known["call_hour"].cast("int").alias("call_hour"),
+        known["weekday"].cast("int").alias("weekday"),
+        known["retry_flag"].cast("boolean").alias("retry_flag"),
+        "calls", "connected_calls",
         rate_pct("connected_calls", "calls").alias("observed_connect_pct"),
         F.round(prob, 6).alias("connect_probability"),
     )

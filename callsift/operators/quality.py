@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.rates import rate_pct
@@ -27,3 +27,45 @@ def quarantine_rate_by_day(annotated: DataFrame, received: str = "received_at")
     )
     return agg.withColumn("quarantine_pct", rate_pct("quarantined", "received")) \
         .orderBy(F.asc_nulls_first("received_date"))
+
+
+# Phone forms, checked in this order.
+PHONE_FORMS = [
+    ("country_code_and_10_digits", r"^\+91[0-9]{10}$"),
+    ("10_digits_without_country_code", r"^[0-9]{10}$"),
+    ("country_code_with_spaces", r"^\+91[0-9 ]+$"),
+]
+
+
+def phone_form(phone: Column | str) -> Column:
+    """The form of a phone text: one of PHONE_FORMS, 'blank' ('' or spaces only), 'missing' or 'other'."""
+    c = F.col(phone) if isinstance(phone, str) else phone
+    out = F.when(c.isNull(), F.lit("missing")).when(F.trim(c) == "", F.lit("blank"))
+    for name, pattern in PHONE_FORMS:
+        out = out.when(c.rlike(pattern), F.lit(name))
+    return out.otherwise(F.lit("other"))
+
+
+def phone_format_profile(raw: DataFrame, phone: str = "customer_phone") -> DataFrame:
+    """Rows and distinct phone texts per phone form."""
+    return raw.groupBy(phone_form(phone).alias("phone_form")).agg(
+        F.count("*").alias("rows"),
+        F.count_distinct(phone).alias("distinct_phones"),
+    ).orderBy(F.desc("rows"))
+
+
+def late_arrivals_by_day(annotated: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per arrival date (UTC): valid records, those received ``late_after_days`` or more after the call
+    started (as an instant), their share, and the longest delay in whole days."""
+    from callsift.functions import timestamps as ts
+    valid = annotated.filter(F.col(IS_VALID))
+    delay = F.timestamp_diff("SECOND", ts.instant("start_time"), F.col("received_at"))
+    late = delay >= late_after_days * 86400
+    agg = valid.groupBy(F.to_date("received_at").alias("received_date")).agg(
+        F.count("*").alias("valid_records"),
+        F.count_if(late).alias("late_records"),
+        F.max(F.call_function("div", delay, F.lit(86400))).cast("long").alias("max_delay_days"),
+    )
+    return agg.select("received_date", "valid_records", "late_records",
+                      rate_pct("late_records", "valid_records").alias("late_pct"), "max_delay_days") \
+        .orderBy("received_date")

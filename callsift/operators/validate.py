@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions import jsonvalues as jv
 from callsift.functions import timestamps as ts
-from callsift.schema import ALLOWED_VALUES, JSON_FIELDS, KEY, ORDER, REQUIRED_FIELDS
+from callsift.schema import ALLOWED_VALUES, KEY, ORDER, REQUIRED_FIELDS
 
 ERRORS = "validation_errors"
 IS_VALID = "is_valid"
@@ -35,30 +35,40 @@ _START = "start_time"
 _END = "end_time"
 
 
-def _empty_strings() -> Column:
-    return F.array().cast("array<string>")
+# Helper columns written by ``prepare`` and read by the rules.
+_S, _E, _F, _A = "_start", "_end", "_flag", "_amount"
+PART_COLUMNS = [f"{p}_{x}" for p in (_S, _E) for x in ("off", "wall", "inst")] + \
+    [f"{p}_{x}" for p in (_F, _A) for x in ("var", "type")]
 
 
-def missing_field_rules(required: Sequence[str] = REQUIRED_FIELDS,
-                        json_fields: Sequence[str] = JSON_FIELDS) -> list[Column]:
+def prepare(df: DataFrame) -> DataFrame:
+    """Parse the two times and the two JSON fields once into helper columns (see ``PART_COLUMNS``)."""
+    df = ts.with_time_parts(df, _START, _S)
+    df = ts.with_time_parts(df, _END, _E)
+    df = jv.with_json_parts(df, _RETRY, _F)
+    return jv.with_json_parts(df, _AMOUNT, _A)
+
+
+def missing_field_rules(required: Sequence[str] = REQUIRED_FIELDS) -> list[Column]:
     """'missing field: F' when F is absent, null, JSON null or exactly '' (no trimming)."""
     rules = []
     for name in required:
         c = F.col(name)
-        if name in json_fields:
-            missing = jv.is_missing(c) | F.coalesce(jv.is_empty_string(c), F.lit(False))
+        if name == _RETRY:
+            missing = jv.parts_missing(name, _F) | jv.parts_empty_string(_F)
+        elif name == _AMOUNT:
+            missing = jv.parts_missing(name, _A) | jv.parts_empty_string(_A)
         else:
             missing = c.isNull() | (c == "")
         rules.append(F.when(missing, F.lit(f"missing field: {name}")))
     return rules
 
 
-def type_rules(boolean_field: str = _RETRY, number_field: str = _AMOUNT) -> list[Column]:
+def type_rules() -> list[Column]:
     """JSON type checks: the flag must be a boolean, the amount a number (booleans pass)."""
-    flag, amount = F.col(boolean_field), F.col(number_field)
     return [
-        F.when(~jv.is_missing(flag) & ~jv.is_boolean(flag), F.lit(f"{boolean_field} is not a boolean")),
-        F.when(~jv.is_missing(amount) & ~jv.is_number(amount), F.lit(f"{number_field} is not a number")),
+        F.when(~jv.parts_missing(_RETRY, _F) & ~jv.parts_boolean(_F), F.lit(f"{_RETRY} is not a boolean")),
+        F.when(~jv.parts_missing(_AMOUNT, _A) & ~jv.parts_number(_A), F.lit(f"{_AMOUNT} is not a number")),
     ]
 
 
@@ -71,36 +81,49 @@ def allowed_value_rules(allowed: dict[str, Sequence[str]] = ALLOWED_VALUES) -> l
     ]
 
 
-def timestamp_rules(start: str = _START, end: str = _END) -> list[Column]:
+def timestamp_rules() -> list[Column]:
     """'malformed F: V' for present times that are not accepted ISO date-times, then the order check."""
-    s, e = F.col(start), F.col(end)
-    s_at, e_at = ts.instant(s), ts.instant(e)
+    s, e = F.col(_START), F.col(_END)
+    s_at, e_at = F.col(f"{_S}_inst"), F.col(f"{_E}_inst")
     return [
-        F.when(s.isNotNull() & s_at.isNull(), F.concat(F.lit(f"malformed {start}: "), s)),
-        F.when(e.isNotNull() & e_at.isNull(), F.concat(F.lit(f"malformed {end}: "), e)),
-        F.when(e_at <= s_at, F.lit(f"{end} is not after {start}")),
+        F.when(s.isNotNull() & s_at.isNull(), F.concat(F.lit(f"malformed {_START}: "), s)),
+        F.when(e.isNotNull() & e_at.isNull(), F.concat(F.lit(f"malformed {_END}: "), e)),
+        F.when(e_at <= s_at, F.lit(f"{_END} is not after {_START}")),
     ]
 
 
 def record_rules() -> list[Column]:
-    """All per-record rules of the call-log preset, in message order."""
+    """All per-record rules of the call-log preset, in message order; they read ``prepare``'s columns."""
     return missing_field_rules() + type_rules() + allowed_value_rules() + timestamp_rules()
 
 
+def record_errors(df: DataFrame, name: str = "_record_errors") -> DataFrame:
+    """Add the per-record messages (every rule but the duplicate key) as ``name``."""
+    return prepare(df).withColumn(name, F.array_compact(F.array(*record_rules()))).drop(*PART_COLUMNS)
+
+
 def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[str] = (),
              rules: Sequence[Column] | None = None) -> DataFrame:
     """Add ``validation_errors`` (ordered messages) and ``is_valid`` to every record.
 
+    ``rules`` replaces the preset's per-record rules with Columns over ``df``.
+
     ``scope`` names columns that separate independent runs (for example
     ``source_file`` when each landing file is validated on its own); a key is
     then a duplicate only of earlier accepted rows in the same scope.
     """
-    rules = list(rules) if rules is not None else record_rules()
     scope = list(scope)
-    base = df.withColumn("_record_errors", F.array_compact(F.array(*rules)))
-
-    passing = base.filter(F.size("_record_errors") == 0).filter(F.col(key).isNotNull())
-    first_ok = passing.groupBy(*scope, key).agg(F.min(order).alias("_first_ok")).withColumn("_salt", F.lit(0).cast("long"))
+    if rules is None:
+        base = record_errors(df)
+    else:
+        base = df.withColumn("_record_errors", F.array_compact(F.array(*rules)))
+
+    # No filter before the aggregate: a filter on the rules would be pushed below
+    # any repartition of the input and evaluated before the work is spread out.
+    passes = F.size("_record_errors") == 0
+    first_ok = (base.groupBy(*scope, key).agg(F.min(F.when(passes, F.col(order))).alias("_first_ok"))
+                .filter(F.col("_first_ok").isNotNull() & F.col(key).isNotNull())
+                .withColumn("_salt", F.lit(0).cast("long")))
 
     salted = base.withColumn(
         "_salt", F.when(F.col(key).isNull() | (F.col(key) == ""), F.xxhash64(F.col(order))).otherwise(F.lit(0).cast("long"))

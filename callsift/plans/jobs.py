@@ -22,7 +22,7 @@ from callsift.schema import CALLS_COLUMNS, CALLS_SCHEMA, INGESTION_LOG_COLUMNS,
 from callsift.session import new_work_dir
 from callsift.sources import files
 from callsift.sources.jsonlines import parse_call_lines
-from callsift.sources.tables import read_table
+from callsift.sources.tables import read_call_logs, read_table, spread
 
 DEFAULT_SEED = 42
 CALL_LOGS = "call_logs"
@@ -33,7 +33,7 @@ def _calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CALL_LOGS)
+    return read_call_logs(spark, folder)
 
 
 def _annotated(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,7 +345,8 @@ def inject_nulls(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, rat
 
 
 def inject_malformed_times(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, rate: float = 0.03) -> DataFrame:
-    raw = _raw(spark, folder).select("_seq", *[c for c in _raw(spark, folder).columns if c not in ("_seq", "source_file", "received_at")])
+    raw = _raw(spark, folder)
+    raw = raw.select("_seq", *[c for c in raw.columns if c not in ("_seq", "source_file", "received_at")])
     return faults.inject_malformed_times(raw, seed, ["_seq"], rate)
 
 
@@ -371,7 +372,7 @@ def validate_dirty_calls(spark: SparkSession, folder: str, seed: int = DEFAULT_S
 
 def dirty_orders_table(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The fault-injection job applied to the orders table."""
-    orders = read_table(spark, folder, "orders")
+    orders = spread(read_table(spark, folder, "orders"))
     as_text = orders.withColumn("o_orderdate", F.date_format("o_orderdate", "yyyy-MM-dd'T'HH:mm:ss"))
     others = [c for c in as_text.columns if c != "o_orderkey"]
     return faults.dirty_table(as_text, seed, ["o_orderkey"], time_columns=["o_orderdate"], null_columns=others)
@@ -382,11 +383,29 @@ def dirty_orders_table(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
 
 def scan_call_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """JSON Lines exports parsed into the raw call schema."""
-    return parse_call_lines(read_table(spark, folder, "call_log_lines"), keep=["source_file", "line_no"])
+    return parse_call_lines(spread(read_table(spark, folder, "call_log_lines")), keep=["source_file", "line_no"])
 
 
 def validate_call_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Validation over JSON Lines exports in arrival order (file name, then line number)."""
     from callsift.plans.pipeline import validate_lines
-    annotated = validate_lines(read_table(spark, folder, "call_log_lines"))
+    annotated = validate_lines(spread(read_table(spark, folder, "call_log_lines")))
     return annotated.select("source_file", "line_no", KEY, validate.IS_VALID, validate.ERRORS)
+
+
+# ---------------------------------------------------------------- data-quality extras
+
+
+def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival date: valid records and those arriving two or more days after the call."""
+    return quality.late_arrivals_by_day(_annotated(spark, folder))
+
+
+def phone_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct phones per phone form in the raw records."""
+    return quality.phone_format_profile(read_table(spark, folder, CALL_LOGS, ["customer_phone"]))
+
+
+def corrected_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, how many stored calls the current batch would change."""
+    return upsert_ops.changed_columns(_calls(spark, folder), _clean_batch(spark, folder))

@@ -26,9 +26,24 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than the session's parallelism.
+
+    Raw records go through heavy per-row parsing before their first shuffle. A
+    large input has at least as many splits as cores and is left as it is; a
+    small file that Parquet cannot split (one row group) would otherwise be
+    parsed by one task while the other cores wait.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        # Hash on every column: deterministic under retries, and no sort before the exchange.
+        return df.repartition(parallelism, *[F.col(c) for c in df.columns])
+    return df
+
+
 def read_call_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw call records with their arrival order and landing metadata."""
-    return read_table(spark, folder, "call_logs")
+    """Raw call records with their arrival order and landing metadata, spread over all cores."""
+    return spread(read_table(spark, folder, "call_logs"))
 
 
 class VersionedTable:

@@ -72,7 +72,7 @@ def lines_sql(name: str) -> str:
     return render(name, source=_LINES)
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the input tables."""
     q = {
         name: render(name)
@@ -85,6 +85,7 @@ def oracle_queries() -> dict[str, str]:
             "top_agent_outcomes", "top_agent_totals", "daily_volume", "daily_volume_by_outcome",
             "connect_rate_by_language_and_hour", "agent_scorecard", "top_agents_by_language",
             "repeat_contact_customers", "promised_amount_by_date", "export_reports", "csv_sink_round_trip",
+            "phone_format_profile", "late_arrivals_by_day", "corrected_resends",
         ]
     }
     q["long_call_stats_real_amounts"] = render("long_call_stats", amount_filter="AND is_amount_imputed = false")
