@@ -32,9 +32,9 @@ def latest_per_key(df: DataFrame, key: str = KEY, time_col: str = "start_time",
     Rows whose time is not a well-formed date-time are not candidates.
     """
     cols = df.columns
-    ranked = df.withColumn("_wall", ts.wall_time(time_col)).filter(F.col("_wall").isNotNull())
+    ranked = ts.with_time_parts(df, time_col, "_t").filter(F.col("_t_wall").isNotNull())
     best = ranked.groupBy(*scope, key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col("_wall"), -F.col(order))).alias("_row")
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col("_t_wall"), -F.col(order))).alias("_row")
     )
     return best.select("_row.*")
 
@@ -83,13 +83,16 @@ def enrich(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean(valid: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[str] = (),
-          keep: Sequence[str] = ()) -> DataFrame:
+          keep: Sequence[str] = (), keys_unique: bool = False) -> DataFrame:
     """The clean stage: latest row per key (within ``scope``), then the derived columns.
 
     ``keep`` names extra input columns (such as ``_seq`` or ``source_file``)
     to carry beside the 16 stored columns; scope columns are always carried.
+    ``keys_unique=True`` states that the input already has one row per key
+    (validation accepts only the first valid row of a key), so keeping the
+    latest row would change nothing and its shuffle is skipped.
     """
-    latest = latest_per_key(valid, key=key, order=order, scope=scope)
+    latest = valid if keys_unique else latest_per_key(valid, key=key, order=order, scope=scope)
     extra = [c for c in dict.fromkeys([*scope, *keep]) if c not in CALLS_COLUMNS]
     return enrich(latest, keep=extra)
 

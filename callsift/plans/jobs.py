@@ -137,7 +137,7 @@ def clean_enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of the clean stage, duplicates removed, imputed amounts and bucket counts."""
     valid = validate.valid_rows(_annotated(spark, folder))
-    return audit.cleaning_summary(valid, clean_ops.clean(valid))
+    return audit.cleaning_summary(valid, clean_ops.clean(valid, keys_unique=True))
 
 
 def iso_local_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +152,7 @@ def iso_local_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_batch(spark: SparkSession, folder: str) -> DataFrame:
     valid = validate.valid_rows(_annotated(spark, folder))
-    return clean_ops.conform(clean_ops.clean(valid))
+    return clean_ops.conform(clean_ops.clean(valid, keys_unique=True))
 
 
 def load_calls_table(spark: SparkSession, folder: str, run_timestamp: str | None = None) -> DataFrame:
@@ -372,7 +372,7 @@ def validate_dirty_calls(spark: SparkSession, folder: str, seed: int = DEFAULT_S
 
 def dirty_orders_table(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The fault-injection job applied to the orders table."""
-    orders = spread(read_table(spark, folder, "orders"))
+    orders = spread(read_table(spark, folder, "orders"), by=["o_orderkey"])
     as_text = orders.withColumn("o_orderdate", F.date_format("o_orderdate", "yyyy-MM-dd'T'HH:mm:ss"))
     others = [c for c in as_text.columns if c != "o_orderkey"]
     return faults.dirty_table(as_text, seed, ["o_orderkey"], time_columns=["o_orderdate"], null_columns=others)
@@ -383,13 +383,13 @@ def dirty_orders_table(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
 
 def scan_call_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """JSON Lines exports parsed into the raw call schema."""
-    return parse_call_lines(spread(read_table(spark, folder, "call_log_lines")), keep=["source_file", "line_no"])
+    return parse_call_lines(spread(read_table(spark, folder, "call_log_lines"), by=["source_file", "line_no"]), keep=["source_file", "line_no"])
 
 
 def validate_call_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Validation over JSON Lines exports in arrival order (file name, then line number)."""
     from callsift.plans.pipeline import validate_lines
-    annotated = validate_lines(spread(read_table(spark, folder, "call_log_lines")))
+    annotated = validate_lines(spread(read_table(spark, folder, "call_log_lines"), by=["source_file", "line_no"]))
     return annotated.select("source_file", "line_no", KEY, validate.IS_VALID, validate.ERRORS)
 
 

@@ -174,7 +174,7 @@ class PerFileLoad:
         sinks.write_json_records(audits, f"{out}/run_logs")
 
         valid = validate.valid_rows(annotated)
-        cleaned = clean_ops.clean(valid, scope=["source_file"], keep=["first_seq"])
+        cleaned = clean_ops.clean(valid, scope=["source_file"], keep=["first_seq"], keys_unique=True)
         latest = cleaned.groupBy(KEY).agg(
             F.max_by(F.struct(*[F.col(c) for c in CALLS_COLUMNS]), F.col("first_seq")).alias("_row")
         ).select("_row.*")

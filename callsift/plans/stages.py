@@ -75,7 +75,7 @@ def clean_stage(valid: DataFrame, out_dir: str, key: str = KEY, order: str = ORD
     """
     spark = valid.sparkSession
     clean_path = f"{out_dir}/clean_records.parquet"
-    clean_ops.clean(valid, key=key, order=order).write.mode("overwrite").parquet(clean_path)
+    clean_ops.clean(valid, key=key, order=order, keys_unique=True).write.mode("overwrite").parquet(clean_path)
     cleaned = spark.read.parquet(clean_path)
     as_text = cleaned.withColumns({
         "start_time": ts.iso_local_text("start_time"),

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Spread a scan over all cores when it has fewer input splits than the session's parallelism.
 
     Raw records go through heavy per-row parsing before their first shuffle. A
@@ -36,14 +36,15 @@ def spread(df: DataFrame) -> DataFrame:
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        # Hash on every column: deterministic under retries, and no sort before the exchange.
-        return df.repartition(parallelism, *[F.col(c) for c in df.columns])
+        # Hash partitioning is deterministic under retries and needs no sort before the
+        # exchange; ``by`` names a unique key when there is one, else every column is hashed.
+        return df.repartition(parallelism, *[F.col(c) for c in (by or df.columns)])
     return df
 
 
 def read_call_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Raw call records with their arrival order and landing metadata, spread over all cores."""
-    return spread(read_table(spark, folder, "call_logs"))
+    return spread(read_table(spark, folder, "call_logs"), by=["_seq"])
 
 
 class VersionedTable:
