@@ -106,3 +106,24 @@ def test_failure_breakdown_counts_every_message(spark):
     rows = [raw_row(0, "A", language="", start_time=""), raw_row(1, "A"), raw_row(2, "A")]
     got = {r["category"]: r["messages"] for r in validate.failure_breakdown(validate.annotate(raw_frame(spark, rows))).collect()}
     assert got == {"missing field": 2, "invalid language": 1, "malformed start_time": 1, "duplicate call_id": 1}
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # One call_id on every third row; some of its rows fail other rules.
+    rows = []
+    for i in range(3000):
+        if i % 3 == 0:
+            bad = i < 600 and i % 2 == 0
+            rows.append(raw_row(i, "HOT", language="Tamil" if bad else "Hindi"))
+        else:
+            rows.append(raw_row(i, f"K{i % 700}"))
+    got = {r["_seq"]: r["validation_errors"] for r in validate.annotate(raw_frame(spark, rows).repartition(7)).collect()}
+    # Brute force: walk the rows in arrival order and remember accepted keys.
+    accepted = set()
+    for i in range(3000):
+        key = "HOT" if i % 3 == 0 else f"K{i % 700}"
+        own = ["invalid language: Tamil"] if (i % 3 == 0 and i < 600 and i % 2 == 0) else []
+        expected = own + ([f"duplicate call_id: {key}"] if key in accepted else [])
+        if not expected:
+            accepted.add(key)
+        assert got[i] == expected, i
