@@ -6,7 +6,7 @@ import json
 
 from callsift.schema import CALL_LOG_SCHEMA, RAW_FIELDS
 
-# A well-formed call; test cases override single fields.
+# A well-formed call, made up for the tests (the phone number is not real); cases override single fields.
 BASE = {
     "agent_id": "AGT_001", "customer_phone": "+919876543210", "start_time": "2026-07-01T10:00:00",
     "end_time": "2026-07-01T10:02:00", "call_outcome": "connected", "language": "Hindi",

@@ -6,7 +6,7 @@ from helpers import ABSENT, raw_frame, raw_row
 
 from callsift.operators import validate
 
-# (overrides, expected messages); every case has its own call_id.
+# Made-up records: (overrides, expected messages); every case has its own call_id.
 CASES = [
     ({}, []),
     ({"agent_id": None}, ["missing field: agent_id"]),
