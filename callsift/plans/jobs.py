@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callsift.functions import timestamps as ts
 from callsift.operators import audit, clean as clean_ops, faults, quality, reports, upsert as upsert_ops, validate
 from callsift.plans import stages
-from callsift.schema import CALLS_COLUMNS, CALLS_SCHEMA, INGESTION_LOG_COLUMNS, KEY
+from callsift.schema import CALLS_COLUMNS, KEY, RUN_LOG_SCHEMA
 from callsift.session import new_work_dir
 from callsift.sources import files
 from callsift.sources.jsonlines import parse_call_lines
@@ -78,7 +78,6 @@ def run_audit(spark: SparkSession, folder: str, run_timestamp: str | None = None
     out_dir = new_work_dir(spark, "run-audit")
     log = audit.run_audit(_annotated(spark, folder), run_timestamp or stages.local_run_time(), _input_name(folder))
     files.write_json_records(log.coalesce(1), out_dir)
-    from callsift.schema import RUN_LOG_SCHEMA
     return files.read_json_records(spark, out_dir, RUN_LOG_SCHEMA)
 
 
