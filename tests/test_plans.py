@@ -35,3 +35,21 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_top_agents_broadcast_only_the_bounded_top_list(spark, small):
     plan = _plan(reports.top_agent_outcomes(spark.read.parquet(f"{small}/loaded_calls.parquet")))
     assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_latest_row_is_combined_map_side(spark, small):
+    from callsift.operators import clean
+    plan = _plan(clean.latest_per_key(spark.read.parquet(f"{small}/call_logs.parquet")))
+    assert "partial_max_by" in plan
+
+
+def test_upsert_anti_join_reads_only_the_batch_keys(spark, small):
+    from callsift.operators import upsert
+    from callsift.schema import CALLS_COLUMNS
+    calls = spark.read.parquet(f"{small}/loaded_calls.parquet")
+    batch = calls.limit(10)
+    plan = upsert.upsert(calls, batch, "call_id", CALLS_COLUMNS)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan
+    anti_side = plan[plan.index("Join LeftAnti"):].split("\n+- ")[0]
+    key_projection = [line for line in anti_side.split("\n") if "Project [" in line]
+    assert key_projection and all("agent_id" not in line for line in key_projection)
