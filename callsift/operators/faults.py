@@ -148,3 +148,10 @@ def dirty_calls(calls: DataFrame, seed: int) -> DataFrame:
     raw = raw_calls_from_table(calls)
     return dirty_table(raw, seed, ["call_id"], time_columns=["start_time", "end_time"],
                        null_columns=[c for c in RAW_FIELDS if c != "call_id"])
+
+
+def dirty_calls_report(dirty: DataFrame) -> DataFrame:
+    """Rows, distinct call_ids and duplicate rows of a dirty table, as the generator reports them."""
+    from callsift.operators.audit import key_profile
+    return key_profile(dirty.select("call_id"))
+

@@ -360,6 +360,7 @@ def seeded_shuffle(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
 
 
 def generate_dirty_calls(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A seeded dirty raw copy of the stored calls; ``faults.dirty_calls_report`` profiles it."""
     return faults.dirty_calls(_calls(spark, folder), seed)
 
 

@@ -97,3 +97,12 @@ def test_dirty_calls_trip_the_rules_at_the_expected_rates(spark, data_root):
     assert abs(malformed / n - 0.03) < 0.006
     assert 0.04 <= counts.get("duplicate call_id", 0) / n <= 0.055
     assert abs(counts.get("missing field", 0) / n - 0.14) < 0.015
+
+
+def test_dirty_calls_report(spark, odd):
+    calls = _calls(spark, odd)
+    dirty = faults.dirty_calls(calls, 42)
+    r = faults.dirty_calls_report(dirty).collect()[0]
+    assert r.total_rows == dirty.count()
+    assert r.distinct_keys == calls.select("call_id").distinct().count()
+    assert r.duplicate_rows == dirty.count() - calls.count()
