@@ -44,7 +44,9 @@ def _zone_offset(zone: Column) -> Column:
 def _wall_from(base: Column, offset: Column) -> Column:
     """Wall time from the date-time part; an hour without minutes gets ':00' so it parses."""
     text = F.when(F.length(base) == 13, F.concat(base, F.lit(":00"))).otherwise(base)
-    return F.when((base != "") & offset.isNotNull(), text.try_cast("timestamp_ntz"))
+    # Year 0000 is not a real year in the ISO calendar the rules follow (years start at 0001).
+    real_year = F.substring(base, 1, 4) != "0000"
+    return F.when((base != "") & real_year & offset.isNotNull(), text.try_cast("timestamp_ntz"))
 
 
 def with_time_parts(df: DataFrame, column: str, prefix: str) -> DataFrame:

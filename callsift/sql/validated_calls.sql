@@ -44,8 +44,10 @@ FROM (
           w._e_wall - to_seconds(w._e_off) AS _e_inst
         FROM (
           SELECT z.*,
-            CASE WHEN z._s_m AND z._s_off IS NOT NULL THEN try_cast(z._s_base AS TIMESTAMP) END AS _s_wall,
-            CASE WHEN z._e_m AND z._e_off IS NOT NULL THEN try_cast(z._e_base AS TIMESTAMP) END AS _e_wall
+            CASE WHEN z._s_m AND z._s_off IS NOT NULL AND substr(z._s_base, 1, 4) <> '0000'
+                 THEN try_cast(z._s_base AS TIMESTAMP) END AS _s_wall,
+            CASE WHEN z._e_m AND z._e_off IS NOT NULL AND substr(z._e_base, 1, 4) <> '0000'
+                 THEN try_cast(z._e_base AS TIMESTAMP) END AS _e_wall
           FROM (
             SELECT y.*,
               CASE WHEN NOT y._s_m THEN NULL

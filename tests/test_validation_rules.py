@@ -35,6 +35,8 @@ CASES = [
     ({"start_time": "2026-04-05T24:10:00"}, ["malformed start_time: 2026-04-05T24:10:00"]),
     ({"start_time": "2026-07-01T10:00:00+5:30"}, ["malformed start_time: 2026-07-01T10:00:00+5:30"]),
     ({"start_time": " 2026-07-01T10:00:00"}, ["malformed start_time:  2026-07-01T10:00:00"]),
+    ({"start_time": "0000-01-01T10:00:00"}, ["malformed start_time: 0000-01-01T10:00:00"]),
+    ({"start_time": "0001-01-01T10:00:00"}, []),
     ({"start_time": "2026-07-01"}, []),
     ({"start_time": "2026-07-01T10"}, []),
     ({"start_time": "2026-07-01T10Z"}, []),
