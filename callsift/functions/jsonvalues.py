@@ -5,8 +5,10 @@ boolean, a number and a quoted string stay distinguishable. The text is decoded
 once into a VARIANT and tested by its JSON type, never by a cast, because a
 cast would coerce ``"12"`` to 12.
 
-An absent field (SQL null) and an explicit JSON ``null`` both count as missing.
-Text that is not JSON at all is present but neither a number nor a boolean.
+A column is decoded once by ``with_json_parts``; the ``parts_*`` functions
+read the decoded parts. An absent field (SQL null) and an explicit JSON
+``null`` both count as missing. Text that is not JSON at all is present but
+neither a number nor a boolean.
 """
 
 from __future__ import annotations
@@ -14,58 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def decode(text: Column | str) -> Column:
-    """Decode JSON text into a VARIANT; null for SQL null or text that is not JSON."""
-    return F.try_parse_json(_col(text))
-
-
-def json_type(text: Column | str) -> Column:
-    """JSON type of the decoded value as Spark names it (BOOLEAN, BIGINT, STRING, VOID, ...)."""
-    return F.schema_of_variant(decode(text))
-
-
-def is_missing(text: Column | str) -> Column:
-    """Absent, or an explicit JSON null."""
-    text = _col(text)
-    return text.isNull() | (json_type(text) == "VOID")
-
-
-def is_empty_string(text: Column | str) -> Column:
-    """The JSON string ``""``."""
-    v = decode(text)
-    return (F.schema_of_variant(v) == "STRING") & (F.try_variant_get(v, "$", "string") == "")
-
-
-def is_boolean(text: Column | str) -> Column:
-    return F.coalesce(json_type(text) == "BOOLEAN", F.lit(False))
-
-
-def is_number(text: Column | str, booleans_count: bool = True) -> Column:
-    """A JSON number; a JSON boolean counts too unless ``booleans_count`` is false."""
-    t = json_type(text)
-    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    if booleans_count:
-        numeric = numeric | (t == "BOOLEAN")
-    return F.coalesce(numeric, F.lit(False))
-
-
-def as_double(text: Column | str) -> Column:
-    """Numeric value as DOUBLE, ``true`` as 1; null when missing or not a number."""
-    text = _col(text)
-    return F.when(is_number(text), F.try_variant_get(decode(text), "$", "double"))
-
-
-def as_boolean(text: Column | str) -> Column:
-    """Boolean value; null unless the text is a JSON boolean."""
-    text = _col(text)
-    return F.when(is_boolean(text), F.try_variant_get(decode(text), "$", "boolean"))
-
-
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
