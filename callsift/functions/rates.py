@@ -38,8 +38,8 @@ def rate_pct(part: Column | str, whole: Column | str) -> Column:
 
 
 def amount_micros(amount: Column | str) -> Column:
-    """An amount as an exact integer number of micro-units (DECIMAL(38,0))."""
-    dec = _col(amount).try_cast("decimal(38,6)")
+    """An amount as an exact integer number of micro-units; null when it has more than 18 digits before the point."""
+    dec = _col(amount).try_cast("decimal(24,6)")
     return (dec * MICROS).cast("decimal(38,0)")
 
 
@@ -51,7 +51,12 @@ def mean_2dp(micros_sum: Column | str, count: Column | str) -> Column:
     return F.when(n > 0, hundredths.cast("double") / 100.0)
 
 
-def round_2dp(value_micros: Column | str) -> Column:
-    """A micro-unit amount rounded half up to 2 decimals, as DOUBLE."""
-    s = _col(value_micros).cast("decimal(38,0)")
-    return F.when(s.isNotNull(), _half_away_hundredths(s, F.lit(10000).cast("decimal(38,0)")).cast("double") / 100.0)
+def mean_amount(amount: Column | str, counted: Column) -> Column:
+    """Aggregate: mean of the non-null amounts of the counted rows, rounded half up to 2 decimals.
+
+    Every amount counts. A group with an amount too large for exact micro-units
+    is averaged in doubles, whose precision ends long before the second decimal.
+    """
+    amount = F.when(counted, _col(amount))
+    exact, n = amount_micros(amount), F.count(amount)
+    return F.when(F.count(exact) == n, mean_2dp(F.sum(exact), n)).otherwise(F.round(F.avg(amount), 2))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from callsift.schema import LOCAL_OFFSET, LOCAL_OFFSET_MINUTES
 
-# Accepted form: YYYY-MM-DD[(T| )HH[:MM[:SS[.digits]]][Z|+HH:MM|-HH:MM]]
+# Accepted form: YYYY-MM-DD[(T| )HH[:MM[:SS[.digits]]][Z|+HH:MM|-HH:MM]]; a date without an hour has no zone.
 ISO_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)"
+    r"^(?!.{10}[Z+-])(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)"
     r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 

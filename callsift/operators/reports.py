@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.rates import amount_micros, mean_2dp, rate_pct
+from callsift.functions.rates import mean_amount, rate_pct
 
 CONNECTED = "connected"
 CALLBACK = "callback_requested"
@@ -66,12 +66,11 @@ def long_call_stats(calls: DataFrame, exclude_imputed: bool = False) -> DataFram
     agg = calls.agg(
         F.count("*").alias("n"),
         F.count_if(is_long).alias("k"),
-        F.sum(F.when(counted, amount_micros("amount_promised"))).alias("s"),
-        F.count_if(counted & amount_micros("amount_promised").isNotNull()).alias("m"),
+        mean_amount("amount_promised", counted).alias("avg_amount_promised_long"),
     )
     return agg.select(
         rate_pct("k", "n").alias("long_call_pct"),
-        mean_2dp("s", "m").alias("avg_amount_promised_long"),
+        "avg_amount_promised_long",
     )
 
 
@@ -126,15 +125,14 @@ def agent_scorecard(calls: DataFrame) -> DataFrame:
         F.count_if(_is("call_outcome", CONNECTED)).alias("_c"),
         F.count_if(_is("call_outcome", CALLBACK)).alias("_b"),
         F.count_if(_is("duration_bucket", LONG)).alias("_l"),
-        F.sum(F.when(real, amount_micros("amount_promised"))).alias("_s"),
-        F.count_if(real & amount_micros("amount_promised").isNotNull()).alias("_m"),
+        mean_amount("amount_promised", real).alias("avg_real_amount"),
     )
     return agg.select(
         "agent_id", "total_calls",
         rate_pct("_c", "total_calls").alias("connect_rate_pct"),
         rate_pct("_b", "total_calls").alias("callback_rate_pct"),
         rate_pct("_l", "total_calls").alias("long_call_pct"),
-        mean_2dp("_s", "_m").alias("avg_real_amount"),
+        "avg_real_amount",
     ).orderBy(F.desc("total_calls"), F.asc_nulls_first("agent_id"))
 
 
@@ -169,12 +167,9 @@ def promised_amount_by_date(calls: DataFrame) -> DataFrame:
     agg = given.groupBy("call_date").agg(
         F.count("*").alias("promises"),
         F.sum("amount_promised").alias("total_promised"),
-        F.sum(amount_micros("amount_promised")).alias("_s"),
-        F.count_if(amount_micros("amount_promised").isNotNull()).alias("_m"),
+        mean_amount("amount_promised", F.lit(True)).alias("avg_promised"),
     )
-    return agg.select(
-        "call_date", "promises", "total_promised", mean_2dp("_s", "_m").alias("avg_promised")
-    ).orderBy(F.asc_nulls_first("call_date"))
+    return agg.orderBy(F.asc_nulls_first("call_date"))
 
 
 def approx_distinct_customers_by_date(calls: DataFrame, rsd: float = 0.005) -> DataFrame:

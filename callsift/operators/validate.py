@@ -121,12 +121,15 @@ def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[
     # No filter before the aggregate: a filter on the rules would be pushed below
     # any repartition of the input and evaluated before the work is spread out.
     passes = F.size("_record_errors") == 0
+    # Rows without a key are dealt over all partitions by a second join column. For the
+    # others it is always 0, written so that the optimizer can't fold it into a constant.
+    one_part = F.pmod(F.xxhash64(key), F.lit(1))
     first_ok = (base.groupBy(*scope, key).agg(F.min(F.when(passes, F.col(order))).alias("_first_ok"))
                 .filter(F.col("_first_ok").isNotNull() & F.col(key).isNotNull())
-                .withColumn("_salt", F.lit(0).cast("long")))
+                .withColumn("_salt", one_part))
 
     salted = base.withColumn(
-        "_salt", F.when(F.col(key).isNull() | (F.col(key) == ""), F.xxhash64(F.col(order))).otherwise(F.lit(0).cast("long"))
+        "_salt", F.when(F.col(key).isNull() | (F.col(key) == ""), F.xxhash64(F.col(order))).otherwise(one_part)
     )
     joined = salted.join(first_ok, on=[*scope, key, "_salt"], how="left")
 

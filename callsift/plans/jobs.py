@@ -64,8 +64,10 @@ def valid_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejected_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records that fail, unchanged, with their ordered reasons."""
-    return validate.rejected_rows(_annotated(spark, folder))
+    """Raw records that fail, unchanged, with their ordered reasons, as written to the quarantine."""
+    rejected, path = validate.rejected_rows(_annotated(spark, folder)), new_work_dir(spark, "quarantine")
+    files.write_json_records(rejected, path)
+    return files.read_json_records(spark, path, rejected.schema)
 
 
 def failure_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +132,7 @@ def dedup_latest_raw(spark: SparkSession, folder: str) -> DataFrame:
 def clean_enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Clean stage over the valid records: writes the clean rows and returns them."""
     valid = validate.valid_rows(_annotated(spark, folder))
-    return stages.clean_stage(valid, new_work_dir(spark, "clean")).cleaned
+    return stages.clean_stage(valid, new_work_dir(spark, "clean"), keys_unique=True).cleaned
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ so a redone commit neither loses nor repeats rows.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +40,7 @@ def run_pipeline(raw: DataFrame, work_dir: str, initial_calls: DataFrame | None,
     """Validate, clean, load and (optionally) report in one job, with one run time for log and load."""
     spark = raw.sparkSession
     v = stages.validate_stage(raw, f"{work_dir}/validate", run_timestamp, input_file)
-    c = stages.clean_stage(v.valid, f"{work_dir}/clean")
+    c = stages.clean_stage(v.valid, f"{work_dir}/clean", keys_unique=True)
     calls_t, log_t = stages.open_tables(spark, f"{work_dir}/tables", initial_calls, initial_log)
     loaded = stages.load_stage(c.cleaned, v.run_log, calls_t, log_t)
     out = {
@@ -114,31 +115,34 @@ class PerFileLoad:
     def _done_path(self, commit_no: int) -> str:
         return f"{self.work_dir}/progress/done/commit={commit_no:06d}"
 
-    def _start_time(self) -> str:
-        """The job's run time, fixed at first start and reused by every restart."""
-        path = f"{self.work_dir}/progress/run_time"
-        if self.fs.exists(path):
-            return self.fs.read_text(path).strip()
-        text = (self.run_time or _dt.datetime.now()).isoformat()
-        self.fs.write_text(path, text)
-        return text
-
-    def _plan(self, start_time: str) -> DataFrame:
-        """(source_file, first_seq, commit_no, run_timestamp, input_file) for every file, written once."""
-        path = self._plan_path()
-        if not self.fs.exists(f"{path}/_SUCCESS"):
-            files = self.raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"))
+    def _plan(self) -> DataFrame:
+        """(source_file, first_seq, commit_no, run_timestamp, input_file) of every file ever seen.
+
+        Files that aren't in the plan yet are added as a new part with the time of
+        this run; a restart finds them there, with the same times and commits.
+        """
+        root = self._plan_path()
+        parts = [f"{root}/{n}" for n in self.fs.list_names(root) if self.fs.exists(f"{root}/{n}/_SUCCESS")]
+        files = self.raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"))
+        first_commit = 0
+        if parts:
+            known = self.spark.read.parquet(*parts)
+            files = files.join(known.select("source_file"), "source_file", "left_anti")
+            first_commit = known.agg(F.max("commit_no")).first()[0] + 1
+        if not parts or not files.isEmpty():
             probs = [i / self.commits for i in range(1, self.commits)]
             bounds = files.approxQuantile("first_seq", probs, 0.001) if probs else []
             bounds_col = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]).cast("array<bigint>")
-            commit_no = F.size(F.filter(bounds_col, lambda b: b <= F.col("first_seq")))
-            start = F.lit(start_time).try_cast("timestamp_ntz")
-            per_file_time = F.timestamp_add("MICROSECOND", F.col("first_seq"), start)
+            commit_no = first_commit + F.size(F.filter(bounds_col, lambda b: b <= F.col("first_seq")))
+            start = F.lit((self.run_time or _dt.datetime.now()).isoformat()).try_cast("timestamp_ntz")
+            # One microsecond for each file keeps the run times apart; this orders files, not records.
+            place = F.row_number().over(Window.orderBy("first_seq", "source_file"))
             (files.withColumn("commit_no", commit_no.cast("int"))
-             .withColumn("run_timestamp", ts.iso_text(per_file_time))
+             .withColumn("run_timestamp", ts.iso_text(F.timestamp_add("MICROSECOND", place, start)))
              .withColumn("input_file", F.regexp_extract("source_file", r"([^/]*)$", 1))
-             .write.mode("overwrite").parquet(path))
-        return self.spark.read.parquet(path)
+             .write.parquet(new := f"{root}/part-{len(parts):06d}-{uuid.uuid4().hex[:8]}"))
+            parts.append(new)
+        return self.spark.read.parquet(*parts)
 
     def _done_files(self) -> DataFrame | None:
         root = f"{self.work_dir}/progress/done"
@@ -151,7 +155,7 @@ class PerFileLoad:
 
     def run(self) -> DataFrame:
         calls_t, log_t = stages.open_tables(self.spark, f"{self.work_dir}/tables", self.initial_calls, self.initial_log)
-        plan = self._plan(self._start_time())
+        plan = self._plan()
         done = self._done_files()
         todo = plan if done is None else plan.join(done, "source_file", "left_anti")
         pending = sorted(r["commit_no"] for r in todo.select("commit_no").distinct().collect())

@@ -67,15 +67,18 @@ class CleanOutputs:
     summary: DataFrame
 
 
-def clean_stage(valid: DataFrame, out_dir: str, key: str = KEY, order: str = ORDER) -> CleanOutputs:
+def clean_stage(valid: DataFrame, out_dir: str, key: str = KEY, order: str = ORDER, keys_unique: bool = False) -> CleanOutputs:
     """Keep the latest row per call, derive the stored columns and write them.
 
+    ``keys_unique`` states that every call has one row already, as after
+    validation, and saves the search for the latest.
+
     The clean table is written as Parquet (typed) and as JSON records with the
     times rendered as ISO text at +05:30.
     """
     spark = valid.sparkSession
     clean_path = f"{out_dir}/clean_records.parquet"
-    clean_ops.clean(valid, key=key, order=order, keys_unique=True).write.mode("overwrite").parquet(clean_path)
+    clean_ops.clean(valid, key=key, order=order, keys_unique=keys_unique).write.mode("overwrite").parquet(clean_path)
     cleaned = spark.read.parquet(clean_path)
     as_text = cleaned.withColumns({
         "start_time": ts.iso_local_text("start_time"),

@@ -21,20 +21,27 @@ from pyspark.sql import types as T
 from callsift.session import FileSystem
 
 
+#: Keeps microseconds; whole seconds are written without a fraction.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write records as JSON Lines, replacing earlier output, with null fields kept."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON records back with an explicit schema; a malformed record fails the job."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
 def decimal_text(c: Column) -> Column:
-    """A DOUBLE as its shortest plain decimal text with at least one fraction digit."""
+    """A DOUBLE as its shortest plain decimal text with at least one fraction digit.
+
+    Numbers of more than 26 digits before the point are written in exponent form.
+    """
     plain = c.try_cast("decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(plain, "0+$", "")
+    trimmed = F.coalesce(F.regexp_replace(plain, "0+$", ""), c.cast("string"))
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
         F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
     )
@@ -62,6 +69,7 @@ def write_report_csv(df: DataFrame, folder: str, file_name: str) -> None:
     staging = f"{folder}/.{file_name}.staging"
     (as_csv_text(df).coalesce(1).write.mode("overwrite")
      .option("header", "true").option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").option("nullValue", "").option("lineSep", "\r\n")
      .csv(staging))
     part = [n for n in fs.list_names(staging) if n.startswith("part-")]

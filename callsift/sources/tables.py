@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from callsift.session import FileSystem
 
+INPUT_PARTITIONS = "callsift.input.partitions"
 _PREFIX = "v"
 _WIDTH = 8
 
@@ -27,23 +28,22 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 
 def spread(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than the session's parallelism.
+    """Deal a scan over the number of partitions in the setting ``callsift.input.partitions``, if it is set.
 
-    Raw records go through heavy per-row parsing before their first shuffle. A
-    large input has at least as many splits as cores and is left as it is; a
-    small file that Parquet cannot split (one row group) would otherwise be
-    parsed by one task while the other cores wait.
+    Raw records go through heavy per-row parsing before their first shuffle. Set
+    it where inputs are single files that Parquet can't split (one row group);
+    leave it unset for tables of many files, which have enough splits.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    if partitions:
         # Hash partitioning is deterministic under retries and needs no sort before the
         # exchange; ``by`` names a unique key when there is one, else every column is hashed.
-        return df.repartition(parallelism, *[F.col(c) for c in (by or df.columns)])
+        return df.repartition(int(partitions), *[F.col(c) for c in (by or df.columns)])
     return df
 
 
 def read_call_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw call records with their arrival order and landing metadata, spread over all cores."""
+    """Raw call records with their arrival order and landing metadata."""
     return spread(read_table(spark, folder, "call_logs"), by=["_seq"])
 
 

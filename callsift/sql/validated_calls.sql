@@ -64,8 +64,8 @@ FROM (
               END AS _e_off
             FROM (
               SELECT x.*,
-                coalesce(regexp_matches(x.start_time, '^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)(Z|[+-]\d{2}:\d{2})?$'), false) AS _s_m,
-                coalesce(regexp_matches(x.end_time, '^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)(Z|[+-]\d{2}:\d{2})?$'), false) AS _e_m,
+                coalesce(regexp_matches(x.start_time, '^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)(Z|[+-]\d{2}:\d{2})?$') AND NOT regexp_matches(x.start_time, '^.{10}[Z+-]'), false) AS _s_m,
+                coalesce(regexp_matches(x.end_time, '^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)(Z|[+-]\d{2}:\d{2})?$') AND NOT regexp_matches(x.end_time, '^.{10}[Z+-]'), false) AS _e_m,
                 regexp_replace(regexp_extract(x.start_time, '^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)(Z|[+-]\d{2}:\d{2})?$', 1),
                                '^(\d{4}-\d{2}-\d{2}[T ]\d{2})$', '\1:00') AS _s_base,
                 regexp_replace(regexp_extract(x.end_time, '^(\d{4}-\d{2}-\d{2}(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?)?)(Z|[+-]\d{2}:\d{2})?$', 1),
