@@ -13,7 +13,6 @@ pattern works in time proportional to the text, also on very long runs.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
