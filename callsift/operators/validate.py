@@ -103,7 +103,7 @@ def record_errors(df: DataFrame, name: str = "_record_errors") -> DataFrame:
 
 
 def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[str] = (),
-             rules: Sequence[Column] | None = None) -> DataFrame:
+             rules: Sequence[Column] | None = None, taken: DataFrame | None = None) -> DataFrame:
     """Add ``validation_errors`` (ordered messages) and ``is_valid`` to every record.
 
     ``rules`` replaces the preset's per-record rules with Columns over ``df``.
@@ -111,6 +111,7 @@ def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[
     ``scope`` names columns that separate independent runs (for example
     ``source_file`` when each landing file is validated on its own); a key is
     then a duplicate only of earlier accepted rows in the same scope.
+    ``taken`` holds keys that earlier runs accepted; all their records are duplicates.
     """
     scope = list(scope)
     if rules is None:
@@ -124,8 +125,12 @@ def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[
     # Rows without a key are dealt over all partitions by a second join column. For the
     # others it is always 0, written so that the optimizer can't fold it into a constant.
     one_part = F.pmod(F.xxhash64(key), F.lit(1))
-    first_ok = (base.groupBy(*scope, key).agg(F.min(F.when(passes, F.col(order))).alias("_first_ok"))
-                .filter(F.col("_first_ok").isNotNull() & F.col(key).isNotNull())
+    first_ok = base.groupBy(*scope, key).agg(F.min(F.when(passes, F.col(order))).alias("_first_ok"))
+    if taken is None:
+        first_ok = first_ok.withColumn("_taken", F.lit(False))
+    else:
+        first_ok = first_ok.join(taken.select(key).distinct().withColumn("_taken", F.lit(True)), key, "left")
+    first_ok = (first_ok.filter((F.col("_first_ok").isNotNull() | F.col("_taken")) & F.col(key).isNotNull())
                 .withColumn("_salt", one_part))
 
     salted = base.withColumn(
@@ -133,7 +138,7 @@ def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[
     )
     joined = salted.join(first_ok, on=[*scope, key, "_salt"], how="left")
 
-    dup = F.when(F.col(order) > F.col("_first_ok"), F.concat(F.lit(f"duplicate {key}: "), F.col(key)))
+    dup = F.when(F.col("_taken") | (F.col(order) > F.col("_first_ok")), F.concat(F.lit(f"duplicate {key}: "), F.col(key)))
     errors = F.array_compact(F.concat(F.col("_record_errors"), F.array(dup)))
     return (
         joined.withColumn(ERRORS, errors)

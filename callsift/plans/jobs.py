@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions import timestamps as ts
-from callsift.operators import audit, clean as clean_ops, faults, quality, reports, upsert as upsert_ops, validate
+from callsift.operators import audit, clean as clean_ops, contacts, faults, quality, reports, upsert as upsert_ops, validate
+from callsift.operators.repair import repair_notation
 from callsift.plans import stages
-from callsift.schema import CALLS_COLUMNS, KEY, RUN_LOG_SCHEMA
+from callsift.plans.pipeline import ARRIVAL, PerFileLoad, StopRequested, load_run_logs, read_lines, run_pipeline
+from callsift.schema import CALLS_COLUMNS, CALLS_SCHEMA, KEY, RUN_LOG_SCHEMA
 from callsift.session import new_work_dir
 from callsift.sources import files
 from callsift.sources.jsonlines import parse_call_lines
-from callsift.sources.tables import read_call_logs, read_table, spread
+from callsift.sources.tables import VersionedTable, read_call_logs, read_table, spread
 
 DEFAULT_SEED = 42
 CALL_LOGS = "call_logs"
@@ -129,18 +131,44 @@ def dedup_latest_raw(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean stage over the valid records: writes the clean rows and returns them."""
+def _written_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records, validated once and read back from a table."""
     valid = validate.valid_rows(_annotated(spark, folder))
-    return stages.clean_stage(valid, new_work_dir(spark, "clean"), keys_unique=True).cleaned
+    valid.write.parquet(path := new_work_dir(spark, "valid"))
+    return spark.read.schema(valid.schema).parquet(path)
+
+
+def clean_enrich_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean stage over the valid records: writes the clean rows and the summary, returns the rows."""
+    return stages.clean_stage(_written_valid(spark, folder), new_work_dir(spark, "clean"), keys_unique=True).cleaned
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in and out of the clean stage, duplicates removed, imputed amounts and bucket counts."""
-    valid = validate.valid_rows(_annotated(spark, folder))
+    valid = _written_valid(spark, folder)
     return audit.cleaning_summary(valid, clean_ops.clean(valid, keys_unique=True))
 
 
+def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records repaired where only their notation is wrong, and validated again.
+
+    Writes the repaired records for the clean stage, and the others as they came
+    with their remaining errors. Returns each record's outcome.
+    """
+    work = new_work_dir(spark, "repair")
+    first = _annotated(spark, folder)
+    first.write.parquet(f"{work}/first")
+    first = spark.read.schema(first.schema).parquet(f"{work}/first")
+    rejected = validate.rejected_rows(first).drop(validate.ERRORS)
+    repaired = repair_notation(rejected.withColumn("_as_read", F.struct(*rejected.columns)))
+    again = validate.annotate(repaired, taken=validate.valid_rows(first))
+    again.write.parquet(f"{work}/second")
+    again = spark.read.schema(again.schema).parquet(f"{work}/second")
+    validate.valid_rows(again).drop("_as_read").write.parquet(f"{work}/repaired")
+    files.write_json_records(validate.rejected_rows(again).select("_as_read.*", validate.ERRORS), f"{work}/quarantine")
+    return again.select("_seq", KEY, F.col(validate.IS_VALID).alias("is_repaired"), F.col(validate.ERRORS).alias("remaining_errors"))
+
+
 def iso_local_times(spark: SparkSession, folder: str) -> DataFrame:
     """Stored local times rendered as ISO text with the +05:30 offset."""
     calls = read_table(spark, folder, "loaded_calls", [KEY, "start_time", "end_time"])
@@ -176,7 +204,6 @@ def load_summary(spark: SparkSession, folder: str, run_timestamp: str | None = N
 
 
 def _run_pipeline(spark: SparkSession, folder: str, run_timestamp: str | None, reports_too: bool) -> dict:
-    from callsift.plans.pipeline import run_pipeline
     return run_pipeline(
         _raw(spark, folder), new_work_dir(spark, "pipeline"),
         initial_calls=_calls(spark, folder), initial_log=read_table(spark, folder, "ingestion_log"),
@@ -192,14 +219,12 @@ def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """run_logs upserted into ingestion_log by run_timestamp, written as a new snapshot."""
-    from callsift.plans.pipeline import load_run_logs
     return load_run_logs(read_table(spark, folder, "run_logs"), read_table(spark, folder, "ingestion_log"),
                          new_work_dir(spark, "run-log"))
 
 
 def batch_load_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
     """call_logs loaded one landing file at a time, in arrival order; returns the final calls table."""
-    from callsift.plans.pipeline import PerFileLoad
     job = PerFileLoad(spark, new_work_dir(spark, "per-file"), _raw(spark, folder),
                       _calls(spark, folder), read_table(spark, folder, "ingestion_log"))
     return job.run()
@@ -207,7 +232,6 @@ def batch_load_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The per-file load stopped part way (after a commit's calls, before its log), then restarted."""
-    from callsift.plans.pipeline import PerFileLoad, StopRequested
     work = new_work_dir(spark, "per-file-resume")
     raw, calls, log = _raw(spark, folder), _calls(spark, folder), read_table(spark, folder, "ingestion_log")
 
@@ -362,8 +386,13 @@ def seeded_shuffle(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
 
 
 def generate_dirty_calls(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A seeded dirty raw copy of the stored calls; ``faults.dirty_calls_report`` profiles it."""
-    return faults.dirty_calls(_calls(spark, folder), seed)
+    """A seeded dirty raw copy of the stored calls, written with a report of its rows and repeated keys."""
+    work = new_work_dir(spark, "dirty-calls")
+    dirty = faults.dirty_calls(_calls(spark, folder), seed)
+    dirty.write.parquet(f"{work}/calls")
+    dirty = spark.read.schema(dirty.schema).parquet(f"{work}/calls")
+    stages.written_report(faults.dirty_calls_report(dirty), f"{work}/report")
+    return dirty
 
 
 def validate_dirty_calls(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -388,11 +417,62 @@ def scan_call_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_call_lines(spread(read_table(spark, folder, "call_log_lines"), by=["source_file", "line_no"]), keep=["source_file", "line_no"])
 
 
-def validate_call_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation over JSON Lines exports in arrival order (file name, then line number)."""
-    from callsift.plans.pipeline import validate_lines
-    annotated = validate_lines(spread(read_table(spark, folder, "call_log_lines"), by=["source_file", "line_no"]))
-    return annotated.select("source_file", "line_no", KEY, validate.IS_VALID, validate.ERRORS)
+def _export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_lines(spread(read_table(spark, folder, "call_log_lines"), by=["source_file", "line_no"]))
+
+
+def validate_call_log_lines(spark: SparkSession, folder: str, run_timestamp: str | None = None) -> DataFrame:
+    """Validation stage over JSON Lines exports in arrival order (file name, then line number).
+
+    Writes valid rows, the quarantine and the run log; returns every line's verdict.
+    """
+    out = stages.validate_stage(_export_lines(spark, folder), new_work_dir(spark, "validate-lines"),
+                                run_timestamp or stages.local_run_time(), _input_name(folder, "call_log_lines"), order=ARRIVAL)
+    return out.annotated.select("source_file", "line_no", KEY, validate.IS_VALID, validate.ERRORS)
+
+
+def load_site_b_exports(spark: SparkSession, folder: str, run_timestamp: str | None = None) -> DataFrame:
+    """The second site's exports validated, cleaned and loaded into the stored calls; returns the calls table."""
+    return run_pipeline(
+        _export_lines(spark, folder), new_work_dir(spark, "site-b"), initial_calls=_calls(spark, folder),
+        initial_log=read_table(spark, folder, "ingestion_log"), run_timestamp=run_timestamp or stages.local_run_time(),
+        input_file=_input_name(folder, "call_log_lines"), reports_too=False, order=ARRIVAL)["calls"]
+
+
+# ---------------------------------------------------------------- contact history
+
+
+def callback_follow_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent, how many callback requests were followed by a call within three days, and how soon."""
+    calls = read_table(spark, folder, "loaded_calls", [KEY, "agent_id", "customer_phone", "start_time", "call_outcome"])
+    found = contacts.callback_follow_ups(calls)
+    found.write.parquet(path := new_work_dir(spark, "callback-requests"))
+    latest = calls.agg(F.max("start_time")).first()[0]
+    return contacts.follow_through_by_agent(spark.read.schema(found.schema).parquet(path), latest)
+
+
+def agent_hour_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Connect rate against an agent's calls in an hour; writes one row for each agent and hour."""
+    hours = contacts.agent_hours(_calls(spark, folder))
+    hours.write.parquet(path := new_work_dir(spark, "agent-hours"))
+    return contacts.connect_rate_by_load(spark.read.schema(hours.schema).parquet(path))
+
+
+def connect_rate_by_attempt(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the first, second and later attempts to reach a customer connect."""
+    return contacts.connect_rate_by_attempt(_calls(spark, folder))
+
+
+def calls_after_do_not_call(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls made to customers after they were marked do-not-call."""
+    return contacts.calls_after_do_not_call(_calls(spark, folder))
+
+
+def backfill_legacy_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored calls brought up to today's derived columns, written as the next snapshot of the table."""
+    table = VersionedTable(spark, new_work_dir(spark, "backfill"), CALLS_SCHEMA)
+    table.commit(contacts.backfill(table.read_or(_calls(spark, folder))))
+    return table.read()
 
 
 # ---------------------------------------------------------------- data-quality extras

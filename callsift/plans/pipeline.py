@@ -28,21 +28,19 @@ from pyspark.sql import functions as F
 from callsift.functions import timestamps as ts
 from callsift.operators import audit, clean as clean_ops, upsert as upsert_ops, validate
 from callsift.plans import stages
-from callsift.schema import CALLS_COLUMNS, INGESTION_LOG_COLUMNS, INGESTION_LOG_SCHEMA, KEY
+from callsift.schema import CALLS_COLUMNS, INGESTION_LOG_COLUMNS, INGESTION_LOG_SCHEMA, KEY, ORDER
 from callsift.session import FileSystem
 from callsift.sources import files as sinks
-from callsift.sources.jsonlines import parse_call_lines
+from callsift.sources.jsonlines import parse_call_lines, read_json_records
 from callsift.sources.tables import VersionedTable
 
 
 def run_pipeline(raw: DataFrame, work_dir: str, initial_calls: DataFrame | None, initial_log: DataFrame | None,
-                 run_timestamp: str, input_file: str, reports_too: bool = True) -> dict[str, DataFrame]:
+                 run_timestamp: str, input_file: str, reports_too: bool = True, order: str = ORDER) -> dict[str, DataFrame]:
     """Validate, clean, load and (optionally) report in one job, with one run time for log and load."""
-    spark = raw.sparkSession
-    v = stages.validate_stage(raw, f"{work_dir}/validate", run_timestamp, input_file)
+    v = stages.validate_stage(raw, f"{work_dir}/validate", run_timestamp, input_file, order=order)
     c = stages.clean_stage(v.valid, f"{work_dir}/clean", keys_unique=True)
-    calls_t, log_t = stages.open_tables(spark, f"{work_dir}/tables", initial_calls, initial_log)
-    loaded = stages.load_stage(c.cleaned, v.run_log, calls_t, log_t)
+    loaded = stages.load_stage(c.cleaned, v.run_log, f"{work_dir}/tables", initial_calls, initial_log)
     out = {
         "annotated": v.annotated, "run_log": v.run_log, "cleaned": c.cleaned, "cleaning_summary": c.summary,
         "calls": loaded.calls, "ingestion_log": loaded.ingestion_log, "load_summary": loaded.summary,
@@ -55,8 +53,7 @@ def run_pipeline(raw: DataFrame, work_dir: str, initial_calls: DataFrame | None,
 def load_run_logs(run_logs: DataFrame, initial_log: DataFrame | None, tables_dir: str) -> DataFrame:
     """Upsert run-log records into the stored ingestion_log (created if absent); returns the new table."""
     table = VersionedTable(run_logs.sparkSession, f"{tables_dir}/ingestion_log", INGESTION_LOG_SCHEMA)
-    table.create_if_absent(initial_log)
-    table.commit(upsert_ops.upsert_run_log(table.read(), run_logs))
+    table.commit(upsert_ops.upsert_run_log(table.read_or(initial_log), run_logs))
     return table.read()
 
 
@@ -73,11 +70,9 @@ def line_arrival_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn(ARRIVAL, F.struct("source_file", "line_no", F.row_number().over(w).alias("copy")))
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Parse JSON Lines exports and validate them in arrival order."""
-    ordered = line_arrival_order(lines)
-    parsed = parse_call_lines(ordered, keep=["source_file", "line_no", ARRIVAL])
-    return validate.annotate(parsed, order=ARRIVAL)
+def read_lines(lines: DataFrame) -> DataFrame:
+    """JSON Lines exports as raw records with their place in the arrival order (``ARRIVAL``)."""
+    return parse_call_lines(line_arrival_order(lines), keep=["source_file", "line_no", ARRIVAL])
 
 
 class StopRequested(Exception):
@@ -154,7 +149,7 @@ class PerFileLoad:
     # -- the job -----------------------------------------------------------
 
     def run(self) -> DataFrame:
-        calls_t, log_t = stages.open_tables(self.spark, f"{self.work_dir}/tables", self.initial_calls, self.initial_log)
+        calls_t, log_t = stages.open_tables(self.spark, f"{self.work_dir}/tables")
         plan = self._plan()
         done = self._done_files()
         todo = plan if done is None else plan.join(done, "source_file", "left_anti")
@@ -162,7 +157,7 @@ class PerFileLoad:
         for commit_no in pending:
             files = todo.filter(F.col("commit_no") == commit_no)
             self._load_commit(commit_no, files, calls_t, log_t)
-        return calls_t.read()
+        return calls_t.read_or(self.initial_calls)
 
     def _load_commit(self, commit_no: int, files: DataFrame, calls_t: VersionedTable, log_t: VersionedTable) -> None:
         out = f"{self.work_dir}/commits/commit={commit_no:06d}"
@@ -182,7 +177,7 @@ class PerFileLoad:
         latest = cleaned.groupBy(KEY).agg(
             F.max_by(F.struct(*[F.col(c) for c in CALLS_COLUMNS]), F.col("first_seq")).alias("_row")
         ).select("_row.*")
-        calls_t.commit(upsert_ops.upsert(calls_t.read(), latest, KEY, CALLS_COLUMNS))
+        calls_t.commit(upsert_ops.upsert(calls_t.read_or(self.initial_calls), latest, KEY, CALLS_COLUMNS))
         self.on_step("calls-written", commit_no)
 
         log_rows = audits.select(
@@ -190,8 +185,22 @@ class PerFileLoad:
             F.col("total_records").alias("records_processed"), "valid_count",
             F.col("invalid_count").alias("rejected_count"),
         )
-        log_t.commit(upsert_ops.upsert(log_t.read(), log_rows, "run_timestamp", INGESTION_LOG_COLUMNS))
+        log_t.commit(upsert_ops.upsert(log_t.read_or(self.initial_log), log_rows, "run_timestamp", INGESTION_LOG_COLUMNS))
         self.on_step("log-written", commit_no)
 
         files.select("source_file").write.mode("overwrite").parquet(self._done_path(commit_no))
         self.on_step("progress-written", commit_no)
+
+
+def run_from_json_files(spark: SparkSession, landing: str, work_dir: str, initial_calls: DataFrame | None, initial_log: DataFrame | None,
+                        run_timestamp: str, input_file: str) -> DataFrame:
+    """Validation, cleaning and loading as separate runs that hand over only JSON files; returns the calls table.
+
+    ``landing`` holds JSON array documents, read in the order of their paths.
+    Each run can be started alone once the files of the one before are there.
+    """
+    stages.validate_stage(read_json_records(spark, landing), f"{work_dir}/validate", run_timestamp, input_file)
+    stages.clean_stage(stages.read_valid_records(spark, f"{work_dir}/validate/valid_records"), f"{work_dir}/clean", keys_unique=True)
+    return stages.load_stage(stages.read_clean_records(spark, f"{work_dir}/clean/clean_records"),
+                             stages.read_run_log(spark, f"{work_dir}/validate/ingestion_log"),
+                             f"{work_dir}/tables", initial_calls, initial_log).calls

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callsift.functions import timestamps as ts
 from callsift.operators import audit, clean as clean_ops, reports, upsert as upsert_ops, validate
-from callsift.schema import CALLS_COLUMNS, CALLS_SCHEMA, INGESTION_LOG_SCHEMA, KEY, ORDER, RUN_LOG_SCHEMA
+from callsift.schema import CALLS_COLUMNS, CALLS_SCHEMA, INGESTION_LOG_SCHEMA, KEY, ORDER, RAW_CALL_SCHEMA, RUN_LOG_SCHEMA
 from callsift.sources import files
 from callsift.sources.tables import VersionedTable
 
@@ -61,6 +62,29 @@ def validate_stage(raw: DataFrame, out_dir: str, run_timestamp: str, input_file:
     return ValidationOutputs(annotated, valid, rejected, run_log)
 
 
+def written_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report of a few rows as one JSON file and read it back."""
+    files.write_json_records(report.coalesce(1), path)
+    return files.read_json_records(report.sparkSession, path, report.schema)
+
+
+def read_valid_records(spark: SparkSession, path: str) -> DataFrame:
+    """The valid records that a validation run left as JSON, ready for the clean stage."""
+    return files.read_json_records(spark, path, RAW_CALL_SCHEMA)
+
+
+def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
+    """The clean records that a clean run left as JSON, with their local times typed again."""
+    times = ("start_time", "end_time")
+    written = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in CALLS_SCHEMA.fields])
+    return files.read_json_records(spark, path, written).withColumns({c: ts.wall_time(c) for c in times})
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """The run log that a validation run left as JSON."""
+    return files.read_json_records(spark, path, RUN_LOG_SCHEMA)
+
+
 @dataclass
 class CleanOutputs:
     cleaned: DataFrame
@@ -85,7 +109,7 @@ def clean_stage(valid: DataFrame, out_dir: str, key: str = KEY, order: str = ORD
         "end_time": ts.iso_local_text("end_time"),
     })
     files.write_json_records(as_text, f"{out_dir}/clean_records")
-    return CleanOutputs(cleaned, audit.cleaning_summary(valid, cleaned))
+    return CleanOutputs(cleaned, written_report(audit.cleaning_summary(valid, cleaned), f"{out_dir}/summary"))
 
 
 @dataclass
@@ -95,31 +119,28 @@ class LoadOutputs:
     summary: DataFrame
 
 
-def open_tables(spark: SparkSession, tables_dir: str, initial_calls: DataFrame | None = None,
-                initial_log: DataFrame | None = None) -> tuple[VersionedTable, VersionedTable]:
-    """The stored calls and ingestion_log tables under ``tables_dir``, created if absent."""
-    calls = VersionedTable(spark, f"{tables_dir}/calls", CALLS_SCHEMA)
-    log = VersionedTable(spark, f"{tables_dir}/ingestion_log", INGESTION_LOG_SCHEMA)
-    calls.create_if_absent(initial_calls)
-    log.create_if_absent(initial_log)
-    return calls, log
+def open_tables(spark: SparkSession, tables_dir: str) -> tuple[VersionedTable, VersionedTable]:
+    """The stored calls and ingestion_log tables under ``tables_dir``."""
+    return (VersionedTable(spark, f"{tables_dir}/calls", CALLS_SCHEMA),
+            VersionedTable(spark, f"{tables_dir}/ingestion_log", INGESTION_LOG_SCHEMA))
 
 
-def load_stage(batch: DataFrame, run_log: DataFrame, calls_table: VersionedTable,
-               log_table: VersionedTable) -> LoadOutputs:
+def load_stage(batch: DataFrame, run_log: DataFrame, tables_dir: str, initial_calls: DataFrame | None = None,
+               initial_log: DataFrame | None = None) -> LoadOutputs:
     """Upsert the clean batch into calls, then the run's log row into ingestion_log.
 
-    Calls are written first and the log second. Each write is a new snapshot,
-    so a failure leaves the stored tables as they were, and repeating the load
-    gives the same tables.
+    The initial tables count while the stored ones don't exist yet; they are
+    read in place, not copied first. Calls are written first and the log second.
+    Each write is a new snapshot, so a failure leaves the stored tables as they
+    were, and repeating the load gives the same tables.
     """
+    calls_table, log_table = open_tables(batch.sparkSession, tables_dir)
     conformed = clean_ops.conform(batch)
-    new_calls = upsert_ops.upsert(calls_table.read(), conformed, KEY, CALLS_COLUMNS)
-    calls_table.commit(new_calls)
-    new_log = upsert_ops.upsert_run_log(log_table.read(), run_log)
-    log_table.commit(new_log)
+    calls_table.commit(upsert_ops.upsert(calls_table.read_or(initial_calls), conformed, KEY, CALLS_COLUMNS))
+    log_table.commit(upsert_ops.upsert_run_log(log_table.read_or(initial_log), run_log))
     calls_after, log_after = calls_table.read(), log_table.read()
-    return LoadOutputs(calls_after, log_after, audit.load_summary(conformed, calls_after, log_after))
+    summary = written_report(audit.load_summary(conformed, calls_after, log_after), f"{tables_dir}/load_summary")
+    return LoadOutputs(calls_after, log_after, summary)
 
 
 # The six report files: file name, report, and its columns in order.
@@ -142,16 +163,11 @@ REPORT_FILES = [
 def export_reports(calls: DataFrame, report_dir: str) -> DataFrame:
     """Write the six report CSV files and return (report_file, data_rows) read back from them.
 
-    The calls table is cached for the six reads; each report is one grouped
-    aggregate over it.
+    Each report is one grouped aggregate that scans only its own columns.
     """
     spark = calls.sparkSession
-    calls = calls.select(*CALLS_COLUMNS).persist()
-    try:
-        for name, report, _ in REPORT_FILES:
-            files.write_report_csv(report(calls), report_dir, name)
-    finally:
-        calls.unpersist()
+    for name, report, _ in REPORT_FILES:
+        files.write_report_csv(report(calls), report_dir, name)
     counts = [
         files.read_csv_text(spark, posixpath.join(report_dir, name), columns)
         .agg(F.count("*").cast("long").alias("data_rows"))

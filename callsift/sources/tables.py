@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callsift.schema import CALL_LOG_SCHEMA
 from callsift.session import FileSystem
 
 INPUT_PARTITIONS = "callsift.input.partitions"
@@ -44,7 +45,7 @@ def spread(df: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def read_call_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Raw call records with their arrival order and landing metadata."""
-    return spread(read_table(spark, folder, "call_logs"), by=["_seq"])
+    return spread(spark.read.schema(CALL_LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/call_logs.parquet"), by=["_seq"])
 
 
 class VersionedTable:
@@ -81,6 +82,14 @@ class VersionedTable:
             raise FileNotFoundError(f"table {self.root} does not exist")
         return self.spark.read.schema(self.schema).parquet(self._dir(version))
 
+    def read_or(self, initial: DataFrame | None) -> DataFrame:
+        """The current snapshot, or ``initial`` (empty if None) while there is none."""
+        if self.exists():
+            return self.read()
+        if initial is None:
+            return self.spark.createDataFrame([], self.schema)
+        return initial.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
         """Create the table, empty or with ``initial`` rows, unless it already exists."""
         if self.exists():

@@ -85,6 +85,7 @@ def result_sql() -> dict[str, str]:
             "top_agent_outcomes", "top_agent_totals", "daily_volume", "daily_volume_by_outcome",
             "connect_rate_by_language_and_hour", "agent_scorecard", "top_agents_by_language",
             "repeat_contact_customers", "promised_amount_by_date", "export_reports", "csv_sink_round_trip",
+            "callback_follow_through", "agent_hour_load", "connect_rate_by_attempt", "calls_after_do_not_call", "backfill_legacy_calls",
             "phone_format_profile", "late_arrivals_by_day", "corrected_resends",
         ]
     }
@@ -97,6 +98,7 @@ def result_sql() -> dict[str, str]:
     q["validate_call_log_lines"] = (
         "SELECT source_file, line_no, call_id, is_valid, validation_errors FROM (" + lines_sql("validated_calls") + ")"
     )
+    q["load_site_b_exports"] = lines_sql("load_calls_table")
     q["stream_validate_calls"] = q["ingest_validate_calls"]
     q["stream_clean_upsert_calls"] = q["load_calls_table"]
     q["stream_failure_breakdown"] = q["failure_breakdown"]
