@@ -2,10 +2,13 @@
 
 Kinds: e-mail addresses, IPv4 addresses, payment cards (Luhn), phone numbers
 with a country code, and bank account numbers (IBAN, mod 97). Each kind's spans
-are its pattern's leftmost matches that don't overlap; a match that fails the
-kind's check is dropped and its text isn't tried again. A span's score starts at
-its kind's confidence and rises when a word that goes with the kind stands
-close before it, so callers can choose how sure they want to be.
+are its pattern's leftmost matches that don't overlap. For the base kinds, a
+match that fails the kind's check is dropped and its text isn't tried again.
+Account numbers end where their country's length says, so words and amounts
+after them don't matter, and the text of a failed match is searched further.
+A span's score starts at its kind's confidence and rises when a word that goes
+with the kind stands close before it, so callers can choose how sure they want
+to be.
 
 Offsets count code points, the end is exclusive. Null text has no spans. Every
 pattern works in time proportional to the text, also on very long runs.
@@ -45,6 +48,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number without spaces, by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -85,6 +95,23 @@ def matches(pattern: re.Pattern, confirmed: Callable[[str], bool]) -> Callable[[
     return lambda text: (m.span() for m in pattern.finditer(text) if confirmed(m.group()))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost bank account numbers. The pattern also takes capitals and digits after a number, so each of its groups may be the last."""
+    found = _IBAN.search(text)
+    while found:
+        start, groups = found.start(), found.group().split(" ")
+        length = _IBAN_LENGTHS.get(groups[0][:2])
+        for last in range(len(groups), 0, -1):  # longest first, for countries without a known length
+            bare = "".join(groups[:last])
+            if (len(bare) == length if length else 15 <= len(bare) <= 34) and mod97_valid(bare):
+                end = start + len(" ".join(groups[:last]))
+                yield start, end
+                break
+        else:
+            end = start + 1
+        found = _IBAN.search(text, end)
+
+
 def _ip_parts(found: str) -> bool:
     return all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in found.split("."))
 
@@ -99,7 +126,7 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "ip": matches(_IP, _ip_parts),
     "card": matches(_CARD, _card_digits),
     "phone": matches(_PHONE, lambda found: 9 <= len(_NOT_DIGIT.sub("", found)) <= 15),
-    "iban": matches(_IBAN, lambda found: 15 <= len(bare := found.replace(" ", "")) <= 34 and mod97_valid(bare)),
+    "iban": accounts,
 }
 
 
