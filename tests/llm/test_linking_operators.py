@@ -127,3 +127,18 @@ def test_quotation_threads(spark):
     assert {k: (r.conversation, r.reply_to, r.depth) for k, r in got.items()} == {
         "a": ("a", None, 0), "b": ("a", "a", 1), "c": ("a", "b", 2), "d": ("d", None, 0), "e": ("e", None, 0), "f": ("f", None, 0), "g": ("g", None, 0)}
     assert got["c"].text == "Bye"
+
+
+def test_quotations_of_parts_and_of_several_messages(spark):
+    # Made-up messages. Each reply quotes less or more than one whole message with its own quotation.
+    rows = [("a", 1, "Hello there\nThe meeting is at noon. Bring the plans.\n\nBest regards"), ("b", 2, "> Hello there\nHi"), ("c", 3, "> Hi\nNo nested quotation"),
+            ("d", 4, "> Bring the plans.\nWhich plans?"), ("e", 5, "Another subject"), ("f", 6, "> Hi\nFirst answer\n> Which plans?\nSecond answer"),
+            ("g", 7, "> Never said before\n> Best regards\nWhat?"), ("h", 8, "> The meeting is\n> at noon.  Bring\n> the plans.\n>\n> [...]\nRewrapped"),
+            ("i", 9, "> Lost message\n>> Another subject\nStill the same conversation"), ("j", 10, "Hi"), ("k", 11, "> Hi\n>> Hello there\nTo b")]
+    got = {r.message_id: r for r in quote_threads.link_quotations(spark.createDataFrame([(k, 1, at, t) for k, at, t in rows], "message_id string, channel int, sent int, text string")).collect()}
+    assert {k: (r.conversation, r.reply_to, r.depth) for k, r in got.items()} == {
+        "a": ("a", None, 0), "b": ("a", "a", 1), "c": ("a", "b", 2), "d": ("a", "a", 1), "e": ("e", None, 0), "f": ("a", "d", 2), "g": ("g", None, 0),
+        "h": ("a", "a", 1), "i": ("e", "e", 1), "j": ("j", None, 0), "k": ("a", "b", 2)}
+    assert (got["c"].text, got["d"].text, got["f"].text) == ("No nested quotation", "Which plans?", "First answer\nSecond answer")
+    assert got["g"].text == rows[6][2]  # what stands nowhere else stays
+    assert got["i"].text == "> Lost message\nStill the same conversation"
