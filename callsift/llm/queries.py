@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.llm import (exact_top_k, near_duplicate_text, personal_data, sentencepiece_codec, source_mixing, toxicity,
-                          trie_token_counts, warc_archives)
+from callsift.llm import (benchmark_passages, exact_top_k, near_duplicate_text, personal_data, ranked_search, sentencepiece_codec,
+                          source_mixing, toxicity, trie_token_counts, warc_archives)
 from callsift.llm import near_duplicate_vectors as vectors
 from callsift.session import new_work_dir
 from callsift.sources.tables import read_table
@@ -70,3 +70,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors within their label."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best documents for each benchmark item."""
+    docs, items = read_table(spark, folder, "documents", ["doc_id", "text"]), read_table(spark, folder, "benchmark", ["item_id", "text"])
+    return ranked_search.best_documents(docs, items)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of benchmark items, and a digest of those items."""
+    docs, items = read_table(spark, folder, "documents", ["doc_id", "text"]), read_table(spark, folder, "benchmark", ["item_id", "text"])
+    n_hit, names = benchmark_passages.passage_terms(), F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return benchmark_passages.find_passages(docs, items).select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
