@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCALE = float(2**32)
+DRAW64_BITS = 60
 
 
 def _col(c: Column | str) -> Column:

@@ -19,6 +19,10 @@ from callsift.functions import timestamps as ts
 from callsift.schema import MALFORMED_TIMESTAMPS, RAW_FIELDS
 
 
+#: A histogram of draws has two to the power of this many counts.
+HISTOGRAM_BITS = 12
+
+
 def _identity(cols: Sequence[str]) -> Column:
     if len(cols) == 1:
         return F.col(cols[0]).cast("string")
@@ -30,6 +34,35 @@ def seeded_sample(df: DataFrame, rate: float, seed: int, identity: Sequence[str]
     return df.filter(draws.picked(seed, "sample", _identity(identity), rate))
 
 
+def exact_sample(df: DataFrame, n: int, seed: int, identity: Sequence[str]) -> DataFrame:
+    """Exactly ``n`` rows drawn without replacement, or all rows if there are fewer.
+
+    The rows with the smallest draws are taken. The draw up to which they go is
+    found from histograms, each of the range in which the last one places it, so
+    nothing is sorted but rows with equal draws at the very end. Those are taken in
+    the order of their identity.
+    """
+    drawn = df.withColumn("_draw", draws.draw64(seed, "exact-sample", _identity(identity)))
+    low, bits, missing = 0, draws.DRAW64_BITS, n  # the wanted draw lies from ``low`` on within 2**bits
+    while missing > 0 and bits > 0:
+        step = min(HISTOGRAM_BITS, bits)
+        bits -= step
+        inside = drawn.where((F.col("_draw") >= low) & (F.col("_draw") < low + 2 ** (bits + step)))
+        slot = F.shiftright(F.col("_draw") - low, bits)
+        counts = dict(inside.groupBy(slot).count().collect())  # 2**HISTOGRAM_BITS rows at most
+        for at in range(2**step):
+            if counts.get(at, 0) > missing:
+                low += at << bits
+                break
+            missing -= counts.get(at, 0)
+        else:
+            return df  # there are no more rows than wanted
+    taken = drawn.where(F.col("_draw") < low) if n > 0 else drawn.limit(0)
+    if missing > 0:
+        taken = taken.union(drawn.where(F.col("_draw") == low).orderBy(*identity).limit(missing))
+    return taken.drop("_draw")
+
+
 def inject_nulls(df: DataFrame, seed: int, identity: Sequence[str], rate: float = 0.15,
                  columns: Sequence[str] | None = None) -> DataFrame:
     """In about ``rate`` of rows, null exactly one of ``columns`` (default: all but the identity)."""

@@ -150,7 +150,10 @@ def top_agents_by_language(calls: DataFrame, k: int = 3) -> DataFrame:
 
 
 def repeat_contact_customers(calls: DataFrame) -> DataFrame:
-    """Phones called two or more times: calls, connected calls, distinct agents, first and last start."""
+    """Phones called two or more times: calls, connected calls, distinct agents, first and last start.
+
+    One row per customer, so the result grows with the calls and is left unordered.
+    """
     agg = calls.filter(F.col("customer_phone").isNotNull()).groupBy("customer_phone").agg(
         F.count("*").alias("calls"),
         F.count_if(_is("call_outcome", CONNECTED)).alias("connected_calls"),
@@ -158,7 +161,7 @@ def repeat_contact_customers(calls: DataFrame) -> DataFrame:
         F.min("start_time").alias("first_call"),
         F.max("start_time").alias("last_call"),
     )
-    return agg.filter(F.col("calls") >= 2).orderBy(F.desc("calls"), F.asc("customer_phone"))
+    return agg.filter(F.col("calls") >= 2)
 
 
 def promised_amount_by_date(calls: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ order, and last the duplicate key.
 The duplicate rule is order dependent but not sequential: a record is a
 duplicate exactly when an *earlier record with the same key passed every other
 rule*. So the accepted arrival of each key is the minimum ``_seq`` among its
-rule-passing rows, computed with a partial (map-side) aggregate, and joined back
-to the records. A hot key is therefore reduced before the shuffle, and the join
-can be split by adaptive execution's skew handling. Null and empty keys, which
-never pass, are salted so they spread over all partitions.
+rule-passing rows. The records are written once with the results of all other
+rules, so each rule runs once per record. A partial (map-side) aggregate over
+that table finds the accepted arrivals; those of keys that occur more than once,
+a narrow and usually small table, are joined back to the records. A hot key is
+therefore reduced before the shuffle, and the join can be a broadcast or be split
+by adaptive execution. Null and empty keys, which never pass, are salted so they
+spread over all partitions.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from callsift.functions import jsonvalues as jv
 from callsift.functions import timestamps as ts
 from callsift.schema import ALLOWED_VALUES, KEY, ORDER, REQUIRED_FIELDS
+from callsift.session import new_work_dir
 
 ERRORS = "validation_errors"
 IS_VALID = "is_valid"
@@ -103,10 +107,14 @@ def record_errors(df: DataFrame, name: str = "_record_errors") -> DataFrame:
 
 
 def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[str] = (),
-             rules: Sequence[Column] | None = None, taken: DataFrame | None = None) -> DataFrame:
+             rules: Sequence[Column] | None = None, taken: DataFrame | None = None,
+             carry: Sequence[str] | None = None) -> DataFrame:
     """Add ``validation_errors`` (ordered messages) and ``is_valid`` to every record.
 
     ``rules`` replaces the preset's per-record rules with Columns over ``df``.
+    ``carry`` names the columns of ``df`` that are needed afterwards (default: all).
+
+    The rules run when this is called; their results are written to the shared folder.
 
     ``scope`` names columns that separate independent runs (for example
     ``source_file`` when each landing file is validated on its own); a key is
@@ -118,20 +126,22 @@ def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[
         base = record_errors(df)
     else:
         base = df.withColumn("_record_errors", F.array_compact(F.array(*rules)))
+    columns = df.columns if carry is None else list(dict.fromkeys([*scope, *carry]))
+    checked = base.select(*dict.fromkeys([*columns, *scope, key, order]), "_record_errors")
+    checked.write.parquet(path := new_work_dir(df.sparkSession, "checked-records"))
+    base = df.sparkSession.read.schema(checked.schema).parquet(path)
 
-    # No filter before the aggregate: a filter on the rules would be pushed below
-    # any repartition of the input and evaluated before the work is spread out.
     passes = F.size("_record_errors") == 0
     # Rows without a key are dealt over all partitions by a second join column. For the
     # others it is always 0, written so that the optimizer can't fold it into a constant.
     one_part = F.pmod(F.xxhash64(key), F.lit(1))
-    first_ok = base.groupBy(*scope, key).agg(F.min(F.when(passes, F.col(order))).alias("_first_ok"))
+    first_ok = base.groupBy(*scope, key).agg(F.min(F.when(passes, F.col(order))).alias("_first_ok"), F.count("*").alias("_rows"))
     if taken is None:
         first_ok = first_ok.withColumn("_taken", F.lit(False))
     else:
         first_ok = first_ok.join(taken.select(key).distinct().withColumn("_taken", F.lit(True)), key, "left")
-    first_ok = (first_ok.filter((F.col("_first_ok").isNotNull() | F.col("_taken")) & F.col(key).isNotNull())
-                .withColumn("_salt", one_part))
+    repeated = (F.col("_rows") > 1) & F.col("_first_ok").isNotNull()
+    first_ok = first_ok.filter((repeated | F.col("_taken")) & F.col(key).isNotNull()).drop("_rows").withColumn("_salt", one_part)
 
     salted = base.withColumn(
         "_salt", F.when(F.col(key).isNull() | (F.col(key) == ""), F.xxhash64(F.col(order))).otherwise(one_part)
@@ -143,7 +153,7 @@ def annotate(df: DataFrame, key: str = KEY, order: str = ORDER, scope: Sequence[
     return (
         joined.withColumn(ERRORS, errors)
         .withColumn(IS_VALID, F.size(ERRORS) == 0)
-        .select(*df.columns, ERRORS, IS_VALID)
+        .select(*columns, ERRORS, IS_VALID)
     )
 
 

@@ -38,8 +38,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_call_logs(spark, folder)
 
 
-def _annotated(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.annotate(_raw(spark, folder))
+def _annotated(spark: SparkSession, folder: str, carry: list[str] | None = None) -> DataFrame:
+    return validate.annotate(_raw(spark, folder), carry=carry)
 
 
 def _input_name(folder: str, table: str = CALL_LOGS) -> str:
@@ -74,20 +74,20 @@ def quarantine_rejected_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def failure_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per failure category over all rejected records."""
-    return validate.failure_breakdown(_annotated(spark, folder))
+    return validate.failure_breakdown(_annotated(spark, folder, carry=[]))
 
 
 def run_audit(spark: SparkSession, folder: str, run_timestamp: str | None = None) -> DataFrame:
     """The run's audit record, written as one JSON record and read back."""
     out_dir = new_work_dir(spark, "run-audit")
-    log = audit.run_audit(_annotated(spark, folder), run_timestamp or stages.local_run_time(), _input_name(folder))
+    log = audit.run_audit(_annotated(spark, folder, carry=[]), run_timestamp or stages.local_run_time(), _input_name(folder))
     files.write_json_records(log.coalesce(1), out_dir)
     return files.read_json_records(spark, out_dir, RUN_LOG_SCHEMA)
 
 
 def run_audit_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """One audit record per landing file, each file validated on its own."""
-    annotated = validate.annotate(_raw(spark, folder), scope=["source_file"])
+    annotated = validate.annotate(_raw(spark, folder), scope=["source_file"], carry=[])
     return audit.run_audit_counts(annotated, by=["source_file"])
 
 
@@ -113,12 +113,12 @@ def invalid_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_rate_by_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records, rejected records and rejection rate per agent."""
-    return quality.reject_rate_by_agent(_annotated(spark, folder))
+    return quality.reject_rate_by_agent(_annotated(spark, folder, carry=["agent_id"]))
 
 
 def quarantine_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Records received, quarantined and the quarantine rate per day of arrival."""
-    return quality.quarantine_rate_by_day(_annotated(spark, folder))
+    return quality.quarantine_rate_by_day(_annotated(spark, folder, carry=["received_at"]))
 
 
 def dedup_latest_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,6 +365,12 @@ def seeded_sample(spark: SparkSession, folder: str, rate: float = 0.01, seed: in
     return faults.seeded_sample(_calls(spark, folder), rate, seed, [KEY])
 
 
+def exact_size_sample(spark: SparkSession, folder: str, percent: int = 15, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A repeatable sample of exactly the given percentage of the stored calls, rounded down."""
+    calls = _calls(spark, folder)
+    return faults.exact_sample(calls, percent * calls.count() // 100, seed, [KEY])
+
+
 def inject_nulls(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, rate: float = 0.15) -> DataFrame:
     return faults.inject_nulls(_calls(spark, folder), seed, [KEY], rate)
 

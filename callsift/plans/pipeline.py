@@ -2,8 +2,8 @@
 
 The per-file load reproduces daily runs, where every landing file is validated,
 cleaned and upserted on its own, in arrival order. Processing files one by
-one would start one Spark job per file; instead files are grouped into a few
-commits and each commit is computed in one pass with the same result:
+one would start one Spark job per file; instead all files are validated in one
+pass, which writes them grouped into a few commits. The result is the same:
 
 * validation and deduplication are scoped to the file (``scope=source_file``);
 * across the commit's files the row of the latest file wins per call_id, which
@@ -123,7 +123,8 @@ class PerFileLoad:
         if parts:
             known = self.spark.read.parquet(*parts)
             files = files.join(known.select("source_file"), "source_file", "left_anti")
-            first_commit = known.agg(F.max("commit_no")).first()[0] + 1
+            last_commit = known.agg(F.max("commit_no")).first()[0]  # null if no run found a file yet
+            first_commit = 0 if last_commit is None else last_commit + 1
         if not parts or not files.isEmpty():
             probs = [i / self.commits for i in range(1, self.commits)]
             bounds = files.approxQuantile("first_seq", probs, 0.001) if probs else []
@@ -154,20 +155,24 @@ class PerFileLoad:
         done = self._done_files()
         todo = plan if done is None else plan.join(done, "source_file", "left_anti")
         pending = sorted(r["commit_no"] for r in todo.select("commit_no").distinct().collect())
+        if pending:
+            validated = self._validate(todo)
         for commit_no in pending:
-            files = todo.filter(F.col("commit_no") == commit_no)
-            self._load_commit(commit_no, files, calls_t, log_t)
+            ours = F.col("commit_no") == commit_no
+            self._load_commit(commit_no, todo.filter(ours), validated.filter(ours).drop("commit_no"), calls_t, log_t)
         return calls_t.read_or(self.initial_calls)
 
-    def _load_commit(self, commit_no: int, files: DataFrame, calls_t: VersionedTable, log_t: VersionedTable) -> None:
-        out = f"{self.work_dir}/commits/commit={commit_no:06d}"
-        rows = self.raw.join(files.select("source_file", "first_seq", "run_timestamp", "input_file"),
-                             "source_file", "inner")
-        annotated_path = f"{out}/annotated"
-        validate.annotate(rows, scope=["source_file"]).write.mode("overwrite").parquet(annotated_path)
-        annotated = self.spark.read.parquet(annotated_path)
+    def _validate(self, files: DataFrame) -> DataFrame:
+        """The records of all files to load, validated in one pass and written by commit."""
+        rows = self.raw.join(files.select("source_file", "first_seq", "commit_no"), "source_file", "inner")
+        annotated = validate.annotate(rows, scope=["source_file"])
+        path = f"{self.work_dir}/validated/run-{uuid.uuid4().hex[:8]}"
+        annotated.write.partitionBy("commit_no").parquet(path)
+        return self.spark.read.schema(annotated.schema).parquet(path)
 
-        rejected = validate.rejected_rows(annotated).drop("first_seq", "run_timestamp", "input_file")
+    def _load_commit(self, commit_no: int, files: DataFrame, annotated: DataFrame, calls_t: VersionedTable, log_t: VersionedTable) -> None:
+        out = f"{self.work_dir}/commits/commit={commit_no:06d}"
+        rejected = validate.rejected_rows(annotated).drop("first_seq")
         sinks.write_json_records(rejected, f"{out}/invalid_records")
         audits = audit.run_audit_counts(annotated, by=["source_file"]).join(files, "source_file")
         sinks.write_json_records(audits, f"{out}/run_logs")

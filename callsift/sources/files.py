@@ -6,8 +6,8 @@ field is present even when null and non-ASCII text is written as UTF-8.
 A report CSV is one file with a header row, rows in report order, fields
 quoted only when they hold a comma, quote or line break (quotes doubled), CR LF
 line ends and nulls as empty fields. Numbers are written as plain text:
-integers as digits, doubles as their shortest decimal with at least one digit
-after the point (``37.5``, ``40.0``). Reports have one row per group, so the
+integers as digits, doubles as plain decimals that read back as the same number,
+with at least one digit after the point (``37.5``, ``40.0``). Reports have one row per group, so the
 single file holds a bounded number of rows; the job writes it through one task
 and then moves the part file to its report name.
 """
@@ -36,15 +36,19 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
 
 
 def decimal_text(c: Column) -> Column:
-    """A DOUBLE as its shortest plain decimal text with at least one fraction digit.
+    """A DOUBLE as plain decimal text with at least one digit after the point, which reads back as the same number.
 
-    Numbers of more than 26 digits before the point are written in exponent form.
+    Spark writes small and large numbers as ``d.dddE-n``; here the point is moved
+    instead. NaN and the infinities keep their names.
     """
-    plain = c.try_cast("decimal(38,12)").cast("string")
-    trimmed = F.coalesce(F.regexp_replace(plain, "0+$", ""), c.cast("string"))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    )
+    text = F.abs(c).cast("string")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|\.", ""), "(?<=.)0+$", "")
+    whole = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int") + 1  # digits before the point
+    moved = (F.when(whole <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+             .when(whole >= F.length(digits), F.concat(F.rpad(digits, whole, "0"), F.lit(".0")))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits)))))
+    sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, F.coalesce(moved, text))
 
 
 def as_csv_text(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from callsift.schema import CALL_LOG_SCHEMA
 from callsift.session import FileSystem
 
-INPUT_PARTITIONS = "callsift.input.partitions"
+INPUT_PARTITIONS = "spark.callsift.input.partitions"
 _PREFIX = "v"
 _WIDTH = 8
 
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 
 def spread(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Deal a scan over the number of partitions in the setting ``callsift.input.partitions``, if it is set.
+    """Deal a scan over the number of partitions in the setting ``spark.callsift.input.partitions``, if it is set.
 
     Raw records go through heavy per-row parsing before their first shuffle. Set
     it where inputs are single files that Parquet can't split (one row group);

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from callsift.operators import audit, faults, validate
+from callsift.plans import jobs
 from callsift.schema import MALFORMED_TIMESTAMPS
 
 
@@ -106,3 +109,24 @@ def test_dirty_calls_report(spark, odd):
     assert r.total_rows == dirty.count()
     assert r.distinct_keys == calls.select("call_id").distinct().count()
     assert r.duplicate_rows == dirty.count() - calls.count()
+
+
+@pytest.mark.parametrize("bits", [2, 12])
+def test_exact_sample_has_exactly_n_rows(spark, monkeypatch, bits):
+    monkeypatch.setattr(faults, "HISTOGRAM_BITS", bits)
+    rows = [f"c{i}" for i in range(400)] + ["same"] * 50
+    df = spark.createDataFrame([(r, i) for i, r in enumerate(rows)], "id string, other int")
+    draw = lambda r: int(hashlib.md5(f"9:exact-sample:{r}".encode()).hexdigest()[:15], 16)
+    ranked = sorted(rows, key=draw)
+    first_same = ranked.index("same")
+    for n in (0, 1, 137, first_same, first_same + 20, 450, 451):
+        for parts in (1, 7):
+            got = [r.id for r in faults.exact_sample(df.repartition(parts, "other"), n, 9, ["id"]).collect()]
+            assert sorted(got) == sorted(ranked[:n])
+
+
+def test_exact_sample_of_stored_calls(spark, small):
+    got = jobs.exact_size_sample(spark, small)
+    calls = spark.read.parquet(f"{small}/loaded_calls.parquet")
+    assert got.count() == 15 * calls.count() // 100 == got.select("call_id").distinct().count()
+    assert got.exceptAll(calls).count() == 0 and got.columns == calls.columns

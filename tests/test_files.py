@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
+import random
+import re
+import struct
 
 from helpers import raw_frame, raw_row
 
+from pyspark.sql import functions as F
+
 from callsift.operators import reports, validate
 from callsift.sources import files
 
@@ -44,3 +50,14 @@ def test_report_csv_reads_back_in_report_order(spark, small, work_dir):
     lines = open(os.path.join(work_dir, "hours.csv"), encoding="utf-8", newline="").read().split("\r\n")
     assert lines[0] == "call_hour,total_calls,callback_calls,callback_rate_pct"
     assert [int(x.split(",")[0]) for x in lines[1:-1]] == [r.call_hour for r in report.collect()]
+
+
+def test_doubles_are_written_in_full(spark):
+    draw = random.Random(4)
+    values = [0.0, -0.0, 1e-13, 0.1234567890123456, 1e7, 12345678.9, -1e22, 1.5e300, 5e-324, 100.0]
+    values += [struct.unpack("d", draw.randbytes(8))[0] for _ in range(500)]
+    values = [v for v in values if math.isfinite(v)]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(files.decimal_text(F.col("x"))).collect()]
+    assert [float(t) for t in got] == values
+    assert all(re.fullmatch(r"-?\d+\.\d+", t) for t in got)
+    assert got[2] == "0.0000000000001" and got[4] == "10000000.0"

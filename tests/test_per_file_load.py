@@ -58,3 +58,11 @@ def test_resume_after_stop_equals_uninterrupted(spark, small, work_dir, stop_at)
     files = raw.select("source_file").distinct().count()
     assert log_after.count() == log.count() + files
     assert log_after.groupBy("run_timestamp").count().filter("count > 1").count() == 0
+
+
+def test_a_first_run_without_files(spark, small, work_dir):
+    raw, calls, log = _inputs(spark, small)
+    assert PerFileLoad(spark, work_dir, raw.limit(0), calls, log).run().count() == calls.count()
+    later = PerFileLoad(spark, work_dir, raw.where("_seq < 40"), calls, log, commits=1).run()
+    want = PerFileLoad(spark, f"{work_dir}-straight", raw.where("_seq < 40"), calls, log, commits=1).run()
+    assert later.exceptAll(want).count() == 0 and later.count() == want.count() > calls.count()
