@@ -10,13 +10,15 @@ similarity of at least ``SIMILAR``; a group is all that links connect. Steps:
 2. Equal sets form one class, so exact copies cost no comparisons.
 3. Bands of the compressed registers put similar classes into common buckets: a
    pair at the threshold shares none of the 32 with a chance of 3 in a million.
-   In each bucket all members are paired with one centre only. Pairs whose
+   In each bucket all members are paired with one centre. Pairs whose
    collision-corrected Jaccard estimate is high enough are verified on full sets.
-4. Where a bucket still holds several components, sketches are compared across
-   them in blocks, and each promising (class, component) is verified against the
-   component's texts in blocks, until one link is found or none exists.
+4. Where the rest of a bucket still holds several components, its members meet in
+   blocks. Sketches tell which of them may be similar to one of another component.
+   These meet again with their full sets, and a block keeps track of what it has
+   joined: it only writes links that join two components. A pair with several
+   common buckets is compared in the first one.
 
-So no step lists the pairs of a group, and no link between groups is lost. All
+So no step writes the pairs of a group, and no link between groups is lost. All
 intermediate tables are files in the shared folder.
 
 Null texts and texts without words have no shingles and are linked with nothing.
@@ -28,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +46,12 @@ BUCKETS = BANDS * PER_BAND
 MANTISSA_BITS = 10
 #: Standard deviations that an estimate may lie below the threshold, and still be verified.
 MARGIN = 4.5
-#: Rows of one side of a block in which classes are compared.
+#: Classes of a bucket that are compared with as many others in one block.
 BLOCK = 512
+#: Rows, with sketches or texts, of the blocks that share a task.
+ROWS_WITH_SKETCH, ROWS_WITH_TEXT = 16_384, 2048
+#: Documents that a worker signs at once.
+ROWS_AT_ONCE = 500
 
 _MULTIPLY = mix64(np.arange(1, BUCKETS + 1, dtype=np.uint64)) | np.uint64(1)
 _ADD = mix64(np.arange(BUCKETS + 1, 2 * BUCKETS + 1, dtype=np.uint64))
@@ -96,21 +103,23 @@ def _numbers(column: pa.Array) -> np.ndarray:
 
 
 def sign(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """Documents with ``_row``, ``_n`` (set size), ``_set`` (fingerprint; null if empty) and ``_registers``."""
-    source = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", F.col(text))
-    names = source.columns
-    schema = source.withColumns({"_n": F.lit(0).cast("long"), "_set": F.lit(None).cast("binary"), "_registers": F.lit(None).cast("binary")}).schema
+    """Documents as structs ``doc``, with ``row``, ``n`` (set size), ``set`` (fingerprint; null if empty) and ``registers``."""
+    source = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    at = docs.columns.index(text)
+    schema = source.withColumns({"n": F.lit(0).cast("long"), "set": F.lit(None).cast("binary"), "registers": F.lit(None).cast("binary")}).schema
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width, hashes) for t in batch.column(len(names) - 1)]
-            yield pa.RecordBatch.from_arrays([
-                *batch.columns, pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())], names=schema.fieldNames())
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(start, ROWS_AT_ONCE)
+                sets = [shingle_set(t, width, hashes) for t in pc.struct_field(some.column(0), [at]).to_pylist()]
+                yield pa.RecordBatch.from_arrays([
+                    *some.columns, pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())], names=schema.fieldNames())
 
-    return source.mapInArrow(signed, schema).drop("_text")
+    return source.mapInArrow(signed, schema)
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -144,60 +153,81 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             .select("low", "high", "t_low", "t_high").mapInArrow(verify, "low long, high long"))
 
 
-def _across(members: DataFrame, classes: DataFrame, parts: DataFrame) -> DataFrame:
-    """(node, other): classes that look similar to a class of a larger component in one of their buckets."""
-    sizes = parts.groupBy("component").agg(F.count("*").alias("size"))
-    own = members.select("key", "node").join(parts.join(sizes, "component"), "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
-    mixed = own.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("rows")).where("a < b")
-    # Blocks i and j of a bucket meet in one task; most buckets are one block, and many of them share a task.
-    own = (own.join(mixed.select("key", F.ceil(F.col("rows") / BLOCK).alias("blocks")), "key")
-           .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-           .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-           .join(classes, "node"))
-    tasks = max(1, members.count() // 4096)
+def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members (key, band, node, component) of buckets with several components; centres, which have met all others, are left out."""
+    own = members.where("node <> centre").join(parts, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
+    keys = own.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    return own.join(keys, "key")
 
+
+def _in_blocks(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Rows dealt so that any two of a bucket meet in one block (key, i, j), with the ``task`` of the block.
+
+    A row of block i stands on the left of (i, j) and, if i < j, not on its right.
+    """
+    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("rows"))
+    repeated = sizes.agg(F.coalesce(F.sum(F.col("rows") * F.col("blocks")), F.lit(0))).first()[0]
+    dealt = (rows.join(sizes.drop("rows"), "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other"))
+    return dealt.withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(int(repeated) // rows_per_task + 1)))
+
+
+def _blocks(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows on the left and on the right of each block; the same ones where a block meets itself."""
+    column = {c: _numbers(table[c]) for c in ("key", "i", "j", "block")}
+    order = np.lexsort((column["j"], column["i"], column["key"]))
+    changed = np.any([np.diff(column[c][order]) != 0 for c in ("key", "i", "j")], axis=0)
+    for rows in np.split(order, np.flatnonzero(changed) + 1):
+        yield rows[column["block"][rows] == column["i"][rows]], rows[column["block"][rows] == column["j"][rows]]
+
+
+def _candidates(x: int, others: np.ndarray, registers: np.ndarray, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """Those of ``others`` that can be similar to row x and share no earlier bucket with it."""
+    equal = registers[others] == registers[x]
+    good = promising(registers[others], registers[x], sizes[others], sizes[x])
+    good[good] = ~equal[good].reshape(-1, BANDS, PER_BAND).all(2)[:, : bands[x]].any(1)
+    return others[good]
+
+
+def _may_link(mixed: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node): the classes whose sketch is close to one of another component in a common bucket."""
     def compare(table: pa.Table) -> pa.Table:
-        found: set[tuple[int, int]] = set()
         table = table.combine_chunks()
-        column = {c: _numbers(table[c]) for c in ("key", "i", "j", "block", "node", "component", "size", "n")}
-        registers = _registers(table["registers"])
-        order = np.lexsort((column["j"], column["i"], column["key"]))
-        changed = np.any([np.diff(column[c][order]) != 0 for c in ("key", "i", "j")], axis=0)
-        for rows in np.split(order, np.flatnonzero(changed) + 1):
-            left = rows[column["block"][rows] == column["i"][rows]]
-            right = rows[column["block"][rows] == column["j"][rows]]
+        registers, sizes, bands, components = _registers(table["registers"]), *(_numbers(table[c]) for c in ("n", "band", "component"))
+        found = np.zeros(table.num_rows, bool)
+        for left, right in _blocks(table):
             for x in left:
-                y = right[column["component"][right] != column["component"][x]]
-                y = y[promising(registers[y], registers[x], column["n"][y], column["n"][x])] if len(y) else y
-                for k in y:
-                    small, large = sorted((x, k), key=lambda r: (column["size"][r], column["component"][r]))
-                    found.add((int(column["node"][small]), int(column["component"][large])))
-        return pa.table({"node": pa.array([f[0] for f in found], pa.int64()), "other": pa.array([f[1] for f in found], pa.int64())})
-
-    return own.groupBy(F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)).alias("task")).applyInArrow(compare, "node long, other long").distinct()
-
-
-def _linked_across(across: DataFrame, parts: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """(low, high): a class and a component's class that are similar, one at most for each class and block."""
-    probes = across.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("probe_blocks"))
-    inside = across.select("other").distinct().join(parts.withColumnRenamed("component", "other"), "other", "left").select(
-        "other", F.coalesce("node", "other").alias("node"))
-    blocks = inside.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(probes, "other")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    sides = (inside.join(blocks, "other").select("other", "node", F.lit(False).alias("probe"), F.pmod(F.xxhash64("node"), "blocks").alias("i"), every("probe_blocks").alias("j"))
-             .union(across.join(blocks, "other").select("other", "node", F.lit(True), every("blocks"), F.pmod(F.xxhash64("node"), "probe_blocks"))))
-
-    def search(table: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        rows = list(zip(table["node"].to_pylist(), table["probe"].to_pylist(), (shingle_set(t.as_py(), width, hashes) for t in table["text"])))
-        inner = [(node, own) for node, probe, own in rows if not probe]
-        found = [(node, match) for node, probe, own in rows if probe
-                 for match in [next((other for other, theirs in inner if similar(own, theirs)), None)] if match is not None]
+                close = _candidates(x, right[components[right] != components[x]], registers, sizes, bands)
+                found[close] = True
+                found[x] |= len(close) > 0
+        return pa.table({"node": np.unique(_numbers(table["node"])[found])})
+
+    rows = _in_blocks(mixed, ROWS_WITH_SKETCH).join(classes, "node")
+    return rows.groupBy("task").applyInArrow(compare, "node long").distinct()
+
+
+def _joining_links(mixed: DataFrame, classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(low, high): similar classes of different components, in each block no more than join its components."""
+    def join(table: pa.Table) -> pa.Table:
+        table, hashes = table.combine_chunks(), WordHashes()
+        registers, sizes, bands, nodes = _registers(table["registers"]), *(_numbers(table[c]) for c in ("n", "band", "node"))
+        sets: dict[int, np.ndarray] = {}
+        for row, node in enumerate(nodes.tolist()):
+            if node not in sets:
+                sets[node] = shingle_set(table["text"][row].as_py(), width, hashes)
+        joined = _numbers(table["component"]).copy()
+        found = []
+        for left, right in _blocks(table):
+            for x in left:
+                for y in _candidates(x, right[joined[right] != joined[x]], registers, sizes, bands):
+                    if joined[x] != joined[y] and similar(sets[nodes[x]], sets[nodes[y]]):
+                        found.append((nodes[x], nodes[y]))
+                        joined[joined == joined[y]] = joined[x]
         return pa.table({"low": pa.array([f[0] for f in found], pa.int64()), "high": pa.array([f[1] for f in found], pa.int64())})
 
-    return sides.join(texts, "node").groupBy("other", "i", "j").applyInArrow(search, "low long, high long")
+    rows = _in_blocks(mixed, ROWS_WITH_TEXT).join(classes, "node").join(texts, "node")
+    return rows.groupBy("task").applyInArrow(join, "low long, high long")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5) -> DataFrame:
@@ -209,26 +239,27 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     folder = new_work_dir(docs.sparkSession, "near-duplicates")
     docs = docs.drop("n_shingles", "component_id", "kept")
     signed = stored(sign(docs, text, width), folder, "signed")
-    first = F.min(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))).alias("first")
-    classes = stored(signed.where("_n > 0").groupBy("_set").agg(F.min("_row").alias("node"), first, F.first("_n").alias("n"), F.first("_registers").alias("registers")), folder, "classes")
+    own_key = F.col("doc").getField(key)
+    first = F.min(F.struct(own_key.isNull().alias("unnamed"), own_key.alias("key"), F.col("row").alias("row"))).alias("first")
+    classes = stored(signed.where("n > 0").groupBy("set").agg(F.min("row").alias("node"), first, F.first("n").alias("n"), F.first("registers").alias("registers")), folder, "classes")
     narrow = classes.select("node", "n", "registers")
 
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("registers", 2 * PER_BAND * b + 1, 2 * PER_BAND)) for b in range(BANDS)])
-    buckets = classes.select("node", F.explode(bands).alias("key"))
+    buckets = classes.select("node", F.posexplode(bands).alias("band", "key"))
     shared = buckets.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("rows")).where("rows > 1").select("key", "centre")
     members = stored(buckets.join(shared, "key"), folder, "members")
-    texts = stored(signed.select(F.col("_row").alias("node"), F.col(text).alias("text")).join(members.select("node").distinct(), "node"), folder, "texts")
+    texts = stored(signed.select(F.col("row").alias("node"), F.col("doc").getField(text).alias("text")).join(members.select("node").distinct(), "node"), folder, "texts")
 
     pairs = members.where("node > centre").select(F.col("centre").alias("low"), F.col("node").alias("high")).distinct()
     links = stored(_verified(_estimated(pairs, narrow), texts, width), folder, "links")
-    parts = stored(connected_components(links), folder, "parts")
-    more = _linked_across(_across(members, narrow, parts), parts, texts, width)
-    # Links across components join their members' components, so all go in together once more.
-    whole = connected_components(links.union(stored(more, folder, "more-links")))
+    mixed = stored(_mixed(members, stored(connected_components(links), folder, "parts")), folder, "mixed")
+    close = stored(mixed.join(_may_link(mixed, narrow), "node"), folder, "close")
+    more = stored(_joining_links(close, narrow, texts, width), folder, "more-links")
+    whole = connected_components(links.union(more))
 
-    grouped = classes.join(whole, "node", "left").select("_set", "first", F.coalesce("component", "node").alias("component"))
+    grouped = classes.join(whole, "node", "left").select("set", "first", F.coalesce("component", "node").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    chosen = grouped.drop("first").join(firsts, "component").select("_set", F.col("first.key").alias("component_id"), F.col("first.row").alias("_kept_row"))
-    result = [*docs.columns, F.col("_n").alias("n_shingles"), "component_id"]
-    return (signed.where("_n > 0").join(chosen, "_set").select(*result, (F.col("_row") == F.col("_kept_row")).alias("kept"))
-            .union(signed.where("_n = 0").withColumn("component_id", F.col(key)).select(*result, F.lit(True))))
+    chosen = grouped.drop("first").join(firsts, "component").select("set", F.col("first.key").alias("component_id"), F.col("first.row").alias("kept_row"))
+    result = ["doc.*", F.col("n").alias("n_shingles"), "component_id"]
+    return (signed.where("n > 0").join(chosen, "set").select(*result, (F.col("row") == F.col("kept_row")).alias("kept"))
+            .union(signed.where("n = 0").withColumn("component_id", own_key).select(*result, F.lit(True))))
