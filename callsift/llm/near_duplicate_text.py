@@ -47,7 +47,7 @@ MANTISSA_BITS = 10
 #: Standard deviations that an estimate may lie below the threshold, and still be verified.
 MARGIN = 4.5
 #: Classes of a bucket that are compared with as many others in one block.
-BLOCK = 512
+BLOCK = 1024
 #: Rows, with sketches or texts, of the blocks that share a task.
 ROWS_WITH_SKETCH, ROWS_WITH_TEXT = 16_384, 2048
 #: Documents that a worker signs at once.
@@ -160,14 +160,18 @@ def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
     return own.join(keys, "key")
 
 
-def _in_blocks(rows: DataFrame, rows_per_task: int) -> DataFrame:
-    """Rows dealt so that any two of a bucket meet in one block (key, i, j), with the ``task`` of the block.
+def _in_blocks(rows: DataFrame, rows_per_task: int, *parts: DataFrame) -> DataFrame:
+    """Rows, with what ``parts`` say of their nodes, dealt so that any two of a bucket meet in one block (key, i, j).
 
-    A row of block i stands on the left of (i, j) and, if i < j, not on its right.
+    ``task`` is the task of the block. A row of block i stands on the left of
+    (i, j) and, if i < j, not on its right.
     """
     sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("rows"))
     repeated = sizes.agg(F.coalesce(F.sum(F.col("rows") * F.col("blocks")), F.lit(0))).first()[0]
-    dealt = (rows.join(sizes.drop("rows"), "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.join(sizes.drop("rows"), "key")
+    for part in parts:
+        rows = rows.join(part, "node")
+    dealt = (rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other"))
     return dealt.withColumn("task", F.pmod(F.xxhash64("key", "i", "j"), F.lit(int(repeated) // rows_per_task + 1)))
@@ -203,7 +207,7 @@ def _may_link(mixed: DataFrame, classes: DataFrame) -> DataFrame:
                 found[x] |= len(close) > 0
         return pa.table({"node": np.unique(_numbers(table["node"])[found])})
 
-    rows = _in_blocks(mixed, ROWS_WITH_SKETCH).join(classes, "node")
+    rows = _in_blocks(mixed, ROWS_WITH_SKETCH, classes)
     return rows.groupBy("task").applyInArrow(compare, "node long").distinct()
 
 
@@ -226,7 +230,7 @@ def _joining_links(mixed: DataFrame, classes: DataFrame, texts: DataFrame, width
                         joined[joined == joined[y]] = joined[x]
         return pa.table({"low": pa.array([f[0] for f in found], pa.int64()), "high": pa.array([f[1] for f in found], pa.int64())})
 
-    rows = _in_blocks(mixed, ROWS_WITH_TEXT).join(classes, "node").join(texts, "node")
+    rows = _in_blocks(mixed, ROWS_WITH_TEXT, classes, texts)
     return rows.groupBy("task").applyInArrow(join, "low long, high long")
 
 
@@ -253,7 +257,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     pairs = members.where("node > centre").select(F.col("centre").alias("low"), F.col("node").alias("high")).distinct()
     links = stored(_verified(_estimated(pairs, narrow), texts, width), folder, "links")
     mixed = stored(_mixed(members, stored(connected_components(links), folder, "parts")), folder, "mixed")
-    close = stored(mixed.join(_may_link(mixed, narrow), "node"), folder, "close")
+    close = stored(mixed.join(_may_link(mixed, narrow), "node", "left_semi"), folder, "close")
     more = stored(_joining_links(close, narrow, texts, width), folder, "more-links")
     whole = connected_components(links.union(more))
 

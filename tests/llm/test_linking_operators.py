@@ -48,6 +48,27 @@ def test_near_duplicate_text(spark):
     assert all(got[i].kept == (want[i] == i) for i in range(len(texts)))
 
 
+def test_near_duplicate_text_in_a_large_group_of_half_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicate_text, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicate_text, "ROWS_WITH_TEXT", 100)
+    draw = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):  # similarity to each other lies around the threshold, so links are few and scattered
+        words = list(base)
+        for at in draw.sample(range(60), 3):
+            words[at] = f"x{draw.randrange(9)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(i, t, "a", i) for i, t in enumerate(texts)], "doc_id long, text string, _row string, registers int")
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(59)} for t in texts]
+    linked = [(i, j) for i in range(150) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    want = _smallest_reachable(range(150), linked)
+    assert 3 < len(set(want)) < 148
+    got = {r.doc_id: r for r in near_duplicate_text.near_duplicates(docs, width=2).collect()}
+    assert [got[i].component_id for i in range(150)] == want
+    assert all(got[i]._row == "a" and got[i].registers == i for i in range(150))
+
+
 def test_near_duplicate_text_keeps_one_of_repeated_rows(spark):
     docs = spark.createDataFrame([(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
     assert near_duplicate_text.near_duplicates(docs).where("kept").count() == 1
