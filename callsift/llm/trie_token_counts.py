@@ -27,54 +27,63 @@ LONGEST_SHARED = 64
 
 
 class PrefixCounts(dict):
-    """Maps a pre-token to its piece count; ``nodes`` is the trie of all prefixes seen.
+    """Maps a pre-token to its piece count, by a trie of all prefixes seen.
 
-    A node is a tuple of its children by character, the best log score of its
-    prefix and the number of pieces in that best segmentation.
+    Nodes are numbers. ``children`` has a node's child by character, ``best`` and
+    ``pieces`` have the log score and the piece count of its prefix's best
+    segmentation. Flat tables hold no containers that Python's garbage collector
+    would visit again and again.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.score = {p: s for p, (_, s) in vocabulary.scores.items()}
-        self.longest = max(map(len, self.score))
+        # Every ending of a piece: its own score, or minus infinity if it's no piece itself.
+        self.endings = dict.fromkeys((p[k:] for p in vocabulary.scores for k in range(1, len(p))), float("-inf"))
+        self.endings.update((p, s) for p, (_, s) in vocabulary.scores.items())
         self.unknown = vocabulary.unknown_score
         self.alone = vocabulary.splits_at_spaces
-        self.root: tuple[dict, float, int] = ({}, 0.0, 0)
-        self.nodes = 1
+        self.forget()
+
+    def forget(self) -> None:
+        """Start an empty trie; node 0 is the root."""
+        self.clear()
+        self.children: dict[int, int] = {}
+        self.best, self.pieces = [0.0], [0]
 
     def __missing__(self, word: str) -> int:
-        if self.nodes >= MOST_NODES:
-            self.clear()
-            self.root, self.nodes = ({}, 0.0, 0), 1
+        if len(self.best) >= MOST_NODES:
+            self.forget()
         shared = len(word) <= LONGEST_SHARED
-        node = self.root if shared else ({}, 0.0, 0)
-        path = [node]  # the prefixes that a next piece can start from
-        for end in range(1, len(word) + 1):
-            after = node[0].get(word[end - 1]) if shared else None
-            if after is None:
-                after = ({}, *self.forward(word, end, path))
-                if shared:
-                    node[0][word[end - 1]] = after
-                    self.nodes += 1
-            node = after
-            path.append(node)
-            if len(path) > self.longest:
-                del path[0]
+        children, node, known = self.children, 0, 0
+        best, pieces = [0.0], [0]  # of each prefix of the word
+        if shared:
+            for character in word:
+                after = children.get(node << 21 | ord(character))
+                if after is None:
+                    break
+                node, known = after, known + 1
+                best.append(self.best[node])
+                pieces.append(self.pieces[node])
+        endings = self.endings
+        for end in range(known + 1, len(word) + 1):
+            top, count = float("-inf"), 0
+            for start in range(end - 1, -1, -1):
+                score = endings.get(word[start:end])
+                if score is None:  # no piece ends like this, so no longer one does
+                    break
+                if (total := best[start] + score) >= top:  # the longer piece wins a tie
+                    top, count = total, pieces[start] + 1
+            if top < best[-1] + self.unknown and endings.get(word[end - 1], top) == float("-inf"):
+                top, count = best[-1] + self.unknown, pieces[-1] + len(word[end - 1].encode())
+            best.append(top)
+            pieces.append(count)
+            if shared:
+                children[node << 21 | ord(word[end - 1])] = node = len(self.best)
+                self.best.append(top)
+                self.pieces.append(count)
         if shared:
-            self[word] = node[2]
-        return node[2]
-
-    def forward(self, word: str, end: int, path: list[tuple[dict, float, int]]) -> tuple[float, int]:
-        """Best score and piece count of ``word[:end]``, given those of the shorter prefixes in ``path``."""
-        best, count = float("-inf"), 0
-        first = end - len(path)
-        for k, (_, before, pieces) in enumerate(path):
-            score = self.score.get(word[first + k : end])
-            if score is not None and before + score > best:
-                best, count = before + score, pieces + 1
-        if word[end - 1] not in self.score and path[-1][1] + self.unknown > best:
-            best, count = path[-1][1] + self.unknown, path[-1][2] + len(word[end - 1].encode())
-        return best, count
+            self[word] = pieces[-1]
+        return pieces[-1]
 
     def count(self, text: str) -> tuple[int, int]:
         """Tokens and words (pre-tokens) of a text."""
