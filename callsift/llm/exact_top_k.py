@@ -1,13 +1,14 @@
 """Exact top-k inner products over an impact-ordered index, score at a time.
 
 Vectors are turned into integers, floor(256 x) for each component. The index of
-a block of vectors has one posting list for each dimension, cut into segments of
-similar impact (component value). A query multiplies impacts by its own
-component, so each segment has a highest possible contribution, and segments are
-processed from the highest one down. At any time a vector's score is at most what
-its processed segments allow plus, for each dimension still open, the best
-contribution still open anywhere. Processing stops only when this proves that few
-vectors can reach the k-th best exact score found; those are rescored exactly.
+a block of vectors has one posting list for each dimension, cut into segments by
+impact (component value). A query multiplies impacts by its own component, so it
+opens a list's segments from the highest on where that is positive, and from the
+lowest on where it is negative. At any time a vector's score is at most what its
+opened segments allow plus, for each other dimension, what the next segment there
+allows. All queries of a block open their next segments together, so these limits
+are two matrix products. Opening stops only when the limits prove that few vectors
+can reach the k-th best exact score found; those are rescored exactly.
 
 Queries meet all vectors in blocks; each block gives its best k, and the best of
 these are the result. Null vectors and those with null or non-finite components
@@ -26,11 +27,11 @@ SCALE = 256
 #: Vectors and queries of a block; a block's index takes about 1 KB for each vector.
 VECTORS, QUERIES = 8192, 512
 #: Segments of each dimension's posting list.
-SEGMENTS = 16
-#: Processing goes on while more than this share of a block can still be in the result.
+SEGMENTS = 64
+#: Segments of each list that are open when the limits are compared.
+OPENED = (32, 64)
+#: Segments are opened while more than this share of the pairs in a block can still be in the result.
 FEW = 0.02
-#: Segments processed between two proofs.
-STEP = 64
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -42,43 +43,53 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 class ImpactIndex:
-    """Posting segments of a block: ``members[d][s]`` are the rows of segment s of dimension d."""
+    """Posting segments of a block: ``segment`` has each row's segment in each dimension, 0 being the highest."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         order = np.argsort(-vectors, axis=0, kind="stable")
         cuts = np.unique(np.linspace(0, len(vectors), SEGMENTS + 1).astype(int))
-        self.members = [[order[a:b, d] for a, b in zip(cuts, cuts[1:])] for d in range(vectors.shape[1])]
-        ranked = np.take_along_axis(vectors, order, 0)
-        self.highest, self.lowest = ranked[cuts[:-1]].T, ranked[cuts[1:] - 1].T  # by dimension and segment
-
-    def best(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """(score, id) of the k highest scores among rows whose id isn't ``own``, ties to the smaller id."""
-        allowed = np.maximum(query[:, None] * self.highest, query[:, None] * self.lowest)
-        dims, segments = np.unravel_index(np.argsort(-allowed, axis=None, kind="stable"), allowed.shape)
-        tops = allowed[dims, segments]
-        reach = np.zeros(len(ids), np.int64)
-        open_dims = np.full(len(ids), len(query), np.int64)
-        others = ids != own
-        possible = np.flatnonzero(others)
-        for at in range(0, len(tops), STEP):
-            for d, s, top in zip(dims[at : at + STEP], segments[at : at + STEP], tops[at : at + STEP]):
-                rows = self.members[d][s]
-                reach[rows] += top
-                open_dims[rows] -= 1
-            if at + STEP < len(tops):
-                most = reach + open_dims * tops[at + STEP]
-            else:
-                most = reach
-            if len(possible) > k:
-                likely = possible[np.argpartition(-most[possible], k - 1)[:k]]
-                least = (self.vectors[likely] @ query).min()  # k exact scores: the k-th best is no lower
-                possible = possible[most[possible] >= least]
-            if len(possible) <= max(k, FEW * len(ids)):
+        self.segment = np.empty_like(order)
+        np.put_along_axis(self.segment, order, np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))[:, None], 0)
+        ranked = np.take_along_axis(vectors, order, 0).astype(float)
+        self.highest, self.lowest = ranked[cuts[:-1]], ranked[cuts[1:] - 1]  # by segment and dimension
+
+    def limits(self, queries: np.ndarray, opened: int) -> np.ndarray:
+        """The most that each row can score with each query when so many segments of each list are open."""
+        last = len(self.highest) - 1
+        above = np.take_along_axis(self.highest, np.minimum(self.segment, opened), 0)
+        below = np.take_along_axis(self.lowest, np.maximum(self.segment, last - opened), 0)
+        return above @ np.maximum(queries, 0).T.astype(float) + below @ np.minimum(queries, 0).T.astype(float)
+
+    def scores(self, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Exact scores of pairs of a row and a query."""
+        return np.einsum("...i,...i->...", self.vectors[rows], queries)
+
+    def best(self, queries: np.ndarray, names: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, score and row of the k highest scores of each query among rows with another id, ties to the smaller id."""
+        own = ids[:, None] == names
+        least = np.full(len(queries), -np.inf)
+        for opened in OPENED:
+            most = self.limits(queries, opened)
+            most += 1e-12 * np.abs(most)  # more than doubles lose by rounding beyond 2^53
+            most[own] = -np.inf
+            if len(ids) > k:  # k exact scores: the k-th best is no lower
+                likely = np.argpartition(-most, k - 1, axis=0)[:k]
+                found = np.where(np.take_along_axis(own, likely, 0), -np.inf, self.scores(likely, queries))
+                least = np.maximum(least, found.min(0))
+            possible = ~own & (most >= least)
+            if possible.mean() <= FEW:
                 break
-        scores = self.vectors[possible] @ query
-        order = np.lexsort((ids[possible], -scores))[:k]
-        return [(int(scores[i]), int(ids[possible[i]])) for i in order]
+        asked, rows = np.nonzero(possible.T)
+        scores = np.concatenate([np.empty(0, np.int64), *(self.scores(rows[at : at + PAIRS], queries[asked[at : at + PAIRS]]) for at in range(0, len(rows), PAIRS))])
+        order = np.lexsort((ids[rows], -scores, asked))
+        asked, rows, scores = asked[order], rows[order], scores[order]
+        first = np.arange(len(asked)) - np.searchsorted(asked, asked) < k
+        return asked[first], scores[first], rows[first]
+
+
+#: Pairs that are rescored at once.
+PAIRS = 65_536
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -102,10 +113,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, asks, values = table["id"].to_numpy(), table["asks"].to_numpy(), _matrix(table["v"])
-        index = ImpactIndex(values[~asks]) if (~asks).any() else None
-        found = [(int(q), score, other) for q, v in zip(ids[asks], values[asks]) if index
-                 for score, other in index.best(v, ids[~asks], q, k)]
-        return pa.table({name: pa.array([f[c] for f in found], pa.int64()) for c, name in enumerate(("query_id", "score", "found"))})
+        if asks.all() or not asks.any():
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "score", "found")})
+        asked, scores, rows = ImpactIndex(values[~asks]).best(values[asks], ids[asks], ids[~asks], k)
+        return pa.table({"query_id": ids[asks][asked], "score": scores, "found": ids[~asks][rows]})
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     hits = sides.groupBy("i", "j").applyInArrow(search, "query_id long, score long, found long")

@@ -112,6 +112,22 @@ def test_exact_top_k(spark, monkeypatch):
     assert got == want
 
 
+def test_exact_top_k_with_ties_and_repeated_vectors(spark, monkeypatch):
+    monkeypatch.setattr(exact_top_k, "VECTORS", 60)
+    monkeypatch.setattr(exact_top_k, "QUERIES", 4)
+    draw = np.random.default_rng(6)
+    values = draw.integers(-1, 2, size=(300, 5)) / 4  # few different scores
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    for k in (1, 5, 400):
+        got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in exact_top_k.exact_top_k(table, table.where("vec_id % 25 = 0"), k=k).collect()}
+        whole, want = np.floor(values * 256).astype(int), {}
+        for q in range(0, 300, 25):
+            scores = sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:k]
+            want |= {(q, r + 1): (i, -s) for r, (s, i) in enumerate(scores)}
+        assert got == want
+    assert exact_top_k.exact_top_k(table.limit(0), table).count() == exact_top_k.exact_top_k(table, table.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 40
     rows = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, None), (4, "http://a/4", "short"), (5, "http://a/5", "short"), (6, "u", "x" * 200_000), (None, "u", long)]
