@@ -1,14 +1,16 @@
 """Personal data in texts: spans proposed by patterns, confirmed by checksums, scored by their context.
 
 Kinds: e-mail addresses, IPv4 addresses, payment cards (Luhn), phone numbers
-with a country code, and bank account numbers (IBAN, mod 97). Each kind's spans
+with a country code, bank account numbers (IBAN, mod 97), ids of cloud access
+keys, and secrets such as passwords and tokens. Each kind's spans
 are its pattern's leftmost matches that don't overlap. For the base kinds, a
 match that fails the kind's check is dropped and its text isn't tried again.
 Account numbers end where their country's length says, so words and amounts
 after them don't matter, and the text of a failed match is searched further.
 A span's score starts at its kind's confidence and rises when a word that goes
-with the kind stands close before it, so callers can choose how sure they want
-to be.
+with the kind stands close before it. Only spans with a score of at least
+LEAST_SCORE count: letters mixed with digits are a secret after a word such as
+"password", and an ordinary name elsewhere.
 
 Offsets count code points, the end is exclusive. Null text has no spans. Every
 pattern works in time proportional to the text, also on very long runs.
@@ -26,11 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Kinds in the order in which spans are listed.
-KINDS = ("email", "ip", "card", "phone", "iban")
+KINDS = ("email", "ip", "card", "phone", "iban", "access_key", "secret")
 #: Kinds found by a pattern and a fixed check alone.
 BASE_KINDS = KINDS[:4]
 #: Score of a confirmed span without context, by kind.
-CONFIDENCE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9}
+CONFIDENCE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "access_key": 0.9, "secret": 0.45}
+LEAST_SCORE = 0.5
 #: Added when one of the kind's words stands within CONTEXT_CHARS before the span.
 CONTEXT_BONUS, CONTEXT_CHARS = 0.1, 40
 CONTEXT = {
@@ -39,6 +42,9 @@ CONTEXT = {
     "card": re.compile(r"\b(card|visa|mastercard|credit|debit|tarjeta|carte|karte)\b", re.I),
     "phone": re.compile(r"\b(phone|call|tel|mobile|fax|tel[eé]fono|telefon)\b", re.I),
     "iban": re.compile(r"\b(iban|account|bank|konto|cuenta|compte)\b", re.I),
+    "access_key": re.compile(r"\b(aws|access|key)\b", re.I),
+    # Right before the value, with no more than a sign of assignment and a quotation mark between.
+    "secret": re.compile(r"(password|passwd|pwd|passphrase|token|secret|credential|key)[\s:=\"'`]{0,6}\Z", re.I),
 }
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -55,6 +61,9 @@ _IBAN_LENGTHS = {country: length for length, countries in {
     25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
     27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_ACCESS_KEY = re.compile(r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])")
+#: A value of letters and digits.
+_SECRET = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+=*+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -127,6 +136,8 @@ FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "card": matches(_CARD, _card_digits),
     "phone": matches(_PHONE, lambda found: 9 <= len(_NOT_DIGIT.sub("", found)) <= 15),
     "iban": accounts,
+    "access_key": matches(_ACCESS_KEY, bool),
+    "secret": matches(_SECRET, bool),
 }
 
 
@@ -137,7 +148,7 @@ def find_spans(text: str | None) -> list[Span]:
         for start, end in FINDERS[kind](text):
             near = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
             out.append(Span(kind, start, end, min(1.0, CONFIDENCE[kind] + CONTEXT_BONUS * bool(near))))
-    return out
+    return [span for span in out if span.score >= LEAST_SCORE]
 
 
 def redact(text: str, spans: list[Span], least_score: float = 0.0) -> str:
@@ -185,7 +196,7 @@ def with_personal_data(df: DataFrame, text: str = "text", spans: str = "personal
             columns += [pa.array(clean, pa.string())] if redacted else []
             yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
-    return source.mapInArrow(search, schema).select(*[c for c in df.columns if c not in (spans, redacted)], spans,
+    return source.mapInArrow(search, schema).select(*[c for c in df.columns if c.lower() not in (spans.lower(), (redacted or spans).lower())], spans,
                                                     *([redacted] if redacted else []))
 
 

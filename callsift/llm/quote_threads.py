@@ -97,8 +97,11 @@ def link_quotations(messages: DataFrame, key: str = "message_id", channel: str =
     and ``order`` gives the conversations in the order of their replies.
     """
     folder = new_work_dir(messages.sparkSession, "quote-threads")
-    rows = stored(messages.drop("conversation", "reply_to", "depth").withColumn("_units", units(F.col(text))), folder, "hashed")
-    passage = rows.select(F.col(key).alias("node"), F.col(channel).alias("_channel"), F.col(order).alias("_at"), F.inline("_units"))
+    # The caller's columns get numbers as names meanwhile, so they can't clash with those used here.
+    kept = {c: f"_kept_{i}" for i, c in enumerate(messages.columns) if c.lower() not in ("conversation", "reply_to", "depth", text.lower())}
+    rows = stored(messages.select(*[F.col(c).alias(k) for c, k in kept.items()], F.col(key).alias("node"), F.col(channel).alias("_channel"),
+                                  F.col(order).alias("_at"), F.col(text).alias("_text"), units(F.col(text)).alias("_units")), folder, "hashed")
+    passage = rows.select("node", "_channel", "_at", F.inline("_units"))
     every = passage.select("node", "_channel", "_at", "level", "place", "cover", "total", F.inline("units"))
     # One original for each text and channel, so a text that everybody sends doesn't multiply.
     originals = every.where("level = 0").groupBy(F.col("_channel").alias("_place"), F.col("hash").alias("_hash"), F.col("chars").alias("_chars")).agg(
@@ -122,6 +125,7 @@ def link_quotations(messages: DataFrame, key: str = "message_id", channel: str =
             break
     paths = reduce(DataFrame.union, finished)
 
-    kept = [c for c in rows.columns if c not in ("_units", text)]
-    return (rows.join(links.withColumnRenamed("node", key), key, "left").join(paths.select(F.col("node").alias(key), "up", "steps"), key, "left")
-            .select(*kept, without_found(F.col(text), F.col("found")).alias(text), "reply_to", F.coalesce("up", key).alias("conversation"), F.coalesce("steps", F.lit(0)).alias("depth")))
+    threads = rows.join(links, "node", "left").join(paths.select("node", "up", "steps"), "node", "left").select(
+        *kept.values(), without_found(F.col("_text"), F.col("found")).alias("_left"), "reply_to",
+        F.coalesce("up", "node").alias("conversation"), F.coalesce("steps", F.lit(0)).alias("depth"))
+    return threads.select(*[F.col(k).alias(c) for c, k in kept.items()], F.col("_left").alias(text), "reply_to", "conversation", "depth")

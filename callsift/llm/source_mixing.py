@@ -65,12 +65,11 @@ def mix_sources(df: DataFrame, source: str = "source", text: str = "text", seed:
     Existing columns of these names are replaced. Runs agree for the same rows and seed.
     """
     added = ("size", "source_size", "target", "copies", "taken")
-    kept = [c for c in df.columns if c.lower() not in added]
-    # Every column but the text tells rows apart; the text's hash does for itself.
-    rows = (df.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))
-            .withColumn("_unnamed", F.col(source).isNull())
-            .withColumn("_hash", F.xxhash64(*[F.col(c) for c in kept]))
-            .withColumn("size", word_count(F.col(text)))
+    # The caller's columns get numbers as names meanwhile, so they can't clash with those used here.
+    kept = {c: f"_kept_{i}" for i, c in enumerate(df.columns) if c.lower() not in added}
+    rows = (df.select(*[F.col(c).alias(k) for c, k in kept.items()],
+                      F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"), F.col(source).isNull().alias("_unnamed"),
+                      F.xxhash64(*[F.col(c) for c in kept]).alias("_hash"), word_count(F.col(text)).alias("size"))
             .withColumn("_class", F.floor(4 * F.log2(F.col("size") + 1)))
             .withColumn("_slot", F.pmod(F.col("_hash"), F.lit(SLOTS))))
     block = ["_source", "_unnamed", "_class", "_slot"]
@@ -88,10 +87,10 @@ def mix_sources(df: DataFrame, source: str = "source", text: str = "text", seed:
     return (rows.join(placed, block)
             .withColumn("_place", place).withColumn("_expected", expected)
             .withColumn("copies", crossed).withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*kept, *added))
+            .select(*[F.col(k).alias(c) for c, k in kept.items()], *added))
 
 
 def take_mixed(mixed: DataFrame) -> DataFrame:
     """The documents of a mix, each repeated as often as it is taken, without the columns of the mix."""
-    return (mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .drop("size", "source_size", "target", "copies", "taken", "_copy"))
+    return (mixed.where("copies > 0").select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy of the mix"))
+            .drop("size", "source_size", "target", "copies", "taken", "copy of the mix"))

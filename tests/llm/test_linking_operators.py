@@ -166,6 +166,12 @@ def test_quotation_threads(spark):
     assert got["c"].text == "Bye"
 
 
+def test_quotation_threads_keep_the_columns_of_the_input(spark):
+    rows = [("a", 1, 1, "Hello", 5, 6, 7, 8), ("b", 1, 2, "> Hello\nHi", 5, 6, 7, 8)]  # made-up messages
+    got = quote_threads.link_quotations(spark.createDataFrame(rows, "message_id string, channel int, sent int, text string, found int, up int, steps int, node int"))
+    assert {r.message_id: (r.conversation, r.text, r.found, r.up, r.steps, r.node) for r in got.collect()} == {"a": ("a", "Hello", 5, 6, 7, 8), "b": ("a", "Hi", 5, 6, 7, 8)}
+
+
 def test_quotations_of_parts_and_of_several_messages(spark):
     # Made-up messages. Each reply quotes less or more than one whole message with its own quotation.
     rows = [("a", 1, "Hello there\nThe meeting is at noon. Bring the plans.\n\nBest regards"), ("b", 2, "> Hello there\nHi"), ("c", 3, "> Hi\nNo nested quotation"),
