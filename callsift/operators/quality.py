@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.rates import rate_pct
+from callsift.functions.timestamps import micros_between
 from callsift.operators.validate import IS_VALID
+from callsift.schema import ALLOWED_VALUES, CALLS_SCHEMA, MEDIUM_UP_TO_SECONDS, SHORT_BELOW_SECONDS
 
 
 def reject_rate_by_agent(annotated: DataFrame) -> DataFrame:
@@ -69,3 +71,25 @@ def late_arrivals_by_day(annotated: DataFrame, late_after_days: int = 2) -> Data
     return agg.select("received_date", "valid_records", "late_records",
                       rate_pct("late_records", "valid_records").alias("late_pct"), "max_delay_days") \
         .orderBy("received_date")
+
+
+def stored_call_problems(calls: DataFrame) -> DataFrame:
+    """Stored calls that break a rule of validation or cleaning, each with its ordered list of problems.
+
+    Derived columns are compared with what the stored times give; a column whose
+    times are missing isn't judged.
+    """
+    micros = micros_between("start_time", "end_time")
+    derived = {
+        "call_duration_seconds": F.call_function("div", micros, F.lit(1_000_000)),
+        "call_hour": F.hour("start_time"), "call_date": F.to_date("start_time"), "is_weekend": F.weekday("start_time") >= 5,
+        "duration_bucket": F.when(micros < SHORT_BELOW_SECONDS * 1_000_000, "short").when(micros <= MEDIUM_UP_TO_SECONDS * 1_000_000, "medium").when(micros.isNotNull(), "long"),
+    }
+    missing = [F.when(F.col(f.name).isNull() | (F.col(f.name) == "" if f.dataType.typeName() == "string" else F.lit(False)), F.lit(f"missing field: {f.name}"))
+               for f in CALLS_SCHEMA.fields]
+    invalid = [F.when(~F.col(name).isin(list(values)), F.concat(F.lit(f"invalid {name}: "), F.col(name))) for name, values in ALLOWED_VALUES.items()]
+    wrong = [F.when(F.col(name) != value, F.lit(f"wrong {name}")) for name, value in derived.items()]
+    problems = F.array_compact(F.array(
+        *missing, *invalid, F.when(F.col("end_time") <= F.col("start_time"), F.lit("end_time is not after start_time")), *wrong,
+        F.when(F.col("is_amount_imputed") & (F.col("amount_promised") != 0), F.lit("imputed amount is not 0"))))
+    return calls.select("call_id", problems.alias("problems")).where(F.size("problems") > 0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions import timestamps as ts
-from callsift.operators import audit, clean as clean_ops, contacts, faults, quality, reports, upsert as upsert_ops, validate
+from callsift.operators import audit, clean as clean_ops, contacts, desk, faults, quality, reports, upsert as upsert_ops, validate
 from callsift.operators.repair import repair_notation
 from callsift.plans import stages
 from callsift.plans.pipeline import ARRIVAL, PerFileLoad, StopRequested, load_run_logs, read_lines, run_pipeline
@@ -481,9 +481,34 @@ def backfill_legacy_calls(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+# ---------------------------------------------------------------- planning the desk
+
+
+def agent_connects_vs_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected calls per agent against those expected from the languages and hours they were given."""
+    return desk.agent_connects_vs_expected(_calls(spark, folder))
+
+
+def peak_concurrent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The most calls in progress at once in each local hour."""
+    return desk.peak_concurrent_calls(_calls(spark, folder))
+
+
+def build_customers_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer, written as a table of its own."""
+    table = desk.customers(_calls(spark, folder))
+    table.write.parquet(path := f"{new_work_dir(spark, 'tables')}/customers")
+    return spark.read.schema(table.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- data-quality extras
 
 
+def check_stored_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored calls that break a rule of validation or cleaning, with their problems."""
+    return quality.stored_call_problems(_calls(spark, folder))
+
+
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival date: valid records and those arriving two or more days after the call."""
     return quality.late_arrivals_by_day(_annotated(spark, folder))

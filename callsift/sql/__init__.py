@@ -86,6 +86,7 @@ def result_sql() -> dict[str, str]:
             "connect_rate_by_language_and_hour", "agent_scorecard", "top_agents_by_language",
             "repeat_contact_customers", "promised_amount_by_date", "export_reports", "csv_sink_round_trip",
             "callback_follow_through", "agent_hour_load", "connect_rate_by_attempt", "calls_after_do_not_call", "backfill_legacy_calls",
+            "agent_connects_vs_expected", "peak_concurrent_calls", "build_customers_table", "check_stored_calls",
             "phone_format_profile", "late_arrivals_by_day", "corrected_resends",
         ]
     }
