@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions import timestamps as ts
-from callsift.operators import audit, clean as clean_ops, contacts, desk, faults, quality, reports, upsert as upsert_ops, validate
+from callsift.operators import audit, clean as clean_ops, contacts, desk, faults, history, quality, reports, upsert as upsert_ops, validate
 from callsift.operators.repair import repair_notation
 from callsift.plans import stages
 from callsift.plans.pipeline import ARRIVAL, PerFileLoad, StopRequested, load_run_logs, read_lines, run_pipeline
@@ -246,6 +246,26 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return PerFileLoad(spark, work, raw, calls, log).run()
 
 
+def _loads_by_file(raw: DataFrame) -> DataFrame:
+    """The row that each landing file loads for each of its calls, with the file's place and arrival."""
+    files_seen = raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"), F.min("received_at").alias("file_received"))
+    valid = validate.valid_rows(validate.annotate(raw, scope=["source_file"]))
+    cleaned = clean_ops.clean(valid, scope=["source_file"], keys_unique=True)
+    return cleaned.join(files_seen, "source_file")
+
+
+def call_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each stored call while call_logs is loaded file by file, with the time it applied.
+
+    The history is a stored table; a later load appends the versions it starts.
+    """
+    path, known = new_work_dir(spark, "call-versions"), history.first_versions(_calls(spark, folder))
+    known.write.parquet(f"{path}/load=0")
+    starts = history.version_starts(_loads_by_file(_raw(spark, folder)), known, since="file_received")
+    starts.write.parquet(f"{path}/load=1")
+    return history.with_ends(spark.read.schema(known.schema).parquet(path).select(*known.columns))
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -68,6 +68,12 @@ def batch_load_sql() -> str:
     return per_file + body
 
 
+def version_history_sql() -> str:
+    loads = _SLOT.sub(lambda m: "(\n" + render("clean_calls", scope="source_file,", carry="source_file,") + "\n)", _PER_FILE)
+    loads = loads.replace("f.first_seq", "f.first_seq, f.received").replace("min(_seq) AS first_seq", "min(_seq) AS first_seq, min(received_at) AS received")
+    return loads.rstrip() + ",\n" + render("call_version_history")
+
+
 def lines_sql(name: str) -> str:
     return render(name, source=_LINES)
 
@@ -96,6 +102,7 @@ def result_sql() -> dict[str, str]:
     q["calls_end_to_end"] = render("load_calls_table")
     q["batch_load_by_source_file"] = batch_load_sql()
     q["resume_load_after_stop"] = batch_load_sql()
+    q["call_version_history"] = version_history_sql()
     q["validate_call_log_lines"] = (
         "SELECT source_file, line_no, call_id, is_valid, validation_errors FROM (" + lines_sql("validated_calls") + ")"
     )
