@@ -38,6 +38,8 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 LEAST_SHARED = 100
 #: A package is closed when its records reach so many bytes.
 PACKAGE_BYTES = 32 << 20
+#: A reading task gets about so many bytes of packages: less for few packages, so that all cores have work, and never more.
+LEAST_READ, MOST_READ = 2 << 20, 128 << 20
 _DATE = "1970-01-01T00:00:00Z"  # the tables don't say when a page was fetched
 
 
@@ -144,7 +146,12 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     out.append(found | {"payload_sha256": None if whole is None else hashlib.sha256(whole).hexdigest(), "payload": whole if payloads else None})
                 yield pa.RecordBatch.from_pylist(out, schema=schema)
 
+    # The rows with paths and offsets are tiny, so the number of tasks follows from the bytes that they stand for.
+    total = packages.agg(F.sum("size")).first()[0] or 0
+    cores = packages.sparkSession.sparkContext.defaultParallelism
+    share = min(max(total // (4 * cores), LEAST_READ), MOST_READ)
+    tasks = max(1, -(-total // share))
+    ranges = packages.select("path", "size").repartition(tasks, "path").mapInArrow(locate, "path string, start long, length long")
     # Runs of records, not packages, are dealt to tasks, so one large package doesn't keep the others waiting.
-    ranges = packages.select("path", "size").mapInArrow(locate, "path string, start long, length long")
-    runs = ranges.repartition(F.col("path"), F.floor(F.col("start") / PACKAGE_BYTES * 8)).sortWithinPartitions("path", "start")
-    return runs.mapInArrow(read, fields)
+    run = F.floor(F.col("start") / max(1, share // 8))
+    return ranges.repartition(tasks, F.col("path"), run).sortWithinPartitions("path", "start").mapInArrow(read, fields)
