@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow.fs as pafs
+from pyspark.sql import functions as F
 
 from callsift.llm import exact_top_k, near_duplicate_text, near_duplicate_vectors, quote_threads, warc_archives
 from callsift.session import new_work_dir
@@ -98,6 +99,24 @@ def test_near_duplicate_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 904))
 
 
+def test_near_duplicate_vectors_of_a_large_label_with_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicate_vectors, "BLOCK", 32)  # five cuts for the label
+    draw = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    base = unit(draw.normal(size=(600, 24)))
+    aside = draw.normal(size=(600, 24))
+    aside = unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    cosine = draw.uniform(0.975, 0.985, size=(600, 1))  # partners lie close to the threshold, on both sides
+    values = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside, np.repeat(base[:1], 300, 0)])
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(values)]
+    got = {r.vec_id: r for r in near_duplicate_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    alike = unit(values) @ unit(values).T >= 0.98
+    i, j = np.nonzero(np.tril(alike, -1))
+    want = _smallest_reachable(range(1500), list(zip(i.tolist(), j.tolist())))
+    assert [got[k].n_links for k in range(1500)] == (alike.sum(1) - 1).tolist()
+    assert [got[k].component_id for k in range(1500)] == want
+
+
 def test_exact_top_k(spark, monkeypatch):
     monkeypatch.setattr(exact_top_k, "VECTORS", 100)  # several blocks
     draw = np.random.default_rng(5)
@@ -141,6 +160,18 @@ def test_archives_round_trip(spark):
         assert got[page].record_type == "revisit" or bytes(got[page].payload).decode() == (html or "")
 
 
+def test_archives_are_read_by_as_many_tasks_as_their_bytes_need(spark, monkeypatch):
+    monkeypatch.setattr(warc_archives, "LEAST_READ", 1 << 12)
+    draw = random.Random(3)
+    pages = spark.createDataFrame([(i, "u", draw.randbytes(600).hex()) for i in range(400)], "page_id long, url string, html string").coalesce(1)
+    packages = warc_archives.write_packages(pages, new_work_dir(spark, "archive-test"))
+    records = warc_archives.read_packages(packages)
+    cores = spark.sparkContext.defaultParallelism
+    assert records.rdd.getNumPartitions() >= 4 * cores
+    assert records.select(F.spark_partition_id()).distinct().count() > cores
+    assert warc_archives.read_packages(packages.limit(0)).count() == 0
+
+
 def test_zip64_directory(tmp_path):
     import zipfile
     from callsift.llm.zip_packages import directory, read_range, stored_start
