@@ -246,6 +246,22 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return PerFileLoad(spark, work, raw, calls, log).run()
 
 
+def withdraw_landing_files(spark: SparkSession, folder: str, start: str = "landing/2026-04-28/") -> DataFrame:
+    """call_logs loaded file by file, then every file whose path begins with ``start`` taken back out; returns the calls table."""
+    job = PerFileLoad(spark, new_work_dir(spark, "per-file-withdrawn"), _raw(spark, folder),
+                      _calls(spark, folder), read_table(spark, folder, "ingestion_log"))
+    job.run()
+    return job.withdraw(start)
+
+
+def tidy_stored_calls(spark: SparkSession, folder: str, keep: int = 1) -> DataFrame:
+    """The calls table after a load file by file, its files joined and all but ``keep`` earlier states removed."""
+    job = PerFileLoad(spark, new_work_dir(spark, "per-file-tidied"), _raw(spark, folder),
+                      _calls(spark, folder), read_table(spark, folder, "ingestion_log"))
+    job.run()
+    return job.tidy(keep)
+
+
 def _loads_by_file(raw: DataFrame) -> DataFrame:
     """The row that each landing file loads for each of its calls, with the file's place and arrival."""
     files_seen = raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"), F.min("received_at").alias("file_received"))

@@ -14,6 +14,10 @@ then a progress table naming its files. A restart reads the progress tables,
 skips the files already recorded and redoes an interrupted commit; the upsert
 is idempotent and the per-file run times are fixed when the job first starts,
 so a redone commit neither loses nor repeats rows.
+
+Each commit also keeps the rows that every file loaded. So files delivered by
+mistake can be taken back out: their calls return to what the other files, or the
+table before the first load, say of them.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callsift.functions import timestamps as ts
 from callsift.operators import audit, clean as clean_ops, upsert as upsert_ops, validate
@@ -101,6 +106,8 @@ class PerFileLoad:
         self.on_step = on_step or (lambda step, n: None)
         self.run_time = run_time
         self.fs = FileSystem(spark, self.work_dir)
+        self.calls, self.log = stages.open_tables(spark, f"{self.work_dir}/tables")
+        self._validated: list[str] = []
 
     # -- durable job state -------------------------------------------------
 
@@ -111,18 +118,17 @@ class PerFileLoad:
         return f"{self.work_dir}/progress/done/commit={commit_no:06d}"
 
     def _plan(self) -> DataFrame:
-        """(source_file, first_seq, commit_no, run_timestamp, input_file) of every file ever seen.
+        """(source_file, first_seq, commit_no, run_timestamp, input_file) of every file seen and not withdrawn.
 
         Files that aren't in the plan yet are added as a new part with the time of
         this run; a restart finds them there, with the same times and commits.
         """
-        root = self._plan_path()
-        parts = [f"{root}/{n}" for n in self.fs.list_names(root) if self.fs.exists(f"{root}/{n}/_SUCCESS")]
+        root, parts = self._plan_path(), self._complete(self._plan_path())
         files = self.raw.groupBy("source_file").agg(F.min("_seq").alias("first_seq"))
         first_commit = 0
         if parts:
             known = self.spark.read.parquet(*parts)
-            files = files.join(known.select("source_file"), "source_file", "left_anti")
+            files = files.join(self._standing(known).select("source_file"), "source_file", "left_anti")
             last_commit = known.agg(F.max("commit_no")).first()[0]  # null if no run found a file yet
             first_commit = 0 if last_commit is None else last_commit + 1
         if not parts or not files.isEmpty():
@@ -138,29 +144,97 @@ class PerFileLoad:
              .withColumn("input_file", F.regexp_extract("source_file", r"([^/]*)$", 1))
              .write.parquet(new := f"{root}/part-{len(parts):06d}-{uuid.uuid4().hex[:8]}"))
             parts.append(new)
-        return self.spark.read.parquet(*parts)
+        return self._standing(self.spark.read.parquet(*parts))
 
-    def _done_files(self) -> DataFrame | None:
-        root = f"{self.work_dir}/progress/done"
-        parts = [n for n in self.fs.list_names(root) if self.fs.exists(f"{root}/{n}/_SUCCESS")]
-        if not parts:
-            return None
-        return self.spark.read.parquet(*[f"{root}/{n}" for n in parts]).select("source_file")
+    def _complete(self, folder: str) -> list[str]:
+        """The tables in a folder whose writing has ended."""
+        return [f"{folder}/{n}" for n in self.fs.list_names(folder) if self.fs.exists(f"{folder}/{n}/_SUCCESS")]
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """Rows (source_file, commit_no, ...) of files that weren't withdrawn after that commit loaded them."""
+        withdrawn = self._complete(f"{self.work_dir}/progress/withdrawn")
+        if not withdrawn:
+            return rows
+        return rows.join(self.spark.read.parquet(*withdrawn).select("source_file", "commit_no"), ["source_file", "commit_no"], "left_anti").select(*rows.columns)
+
+    def _commit_outputs(self, name: str) -> list[str]:
+        """What every commit wrote under a name."""
+        root = f"{self.work_dir}/commits"
+        return [path for n in self.fs.list_names(root) if self.fs.exists(f"{(path := f'{root}/{n}/{name}')}/_SUCCESS")]
 
     # -- the job -----------------------------------------------------------
 
     def run(self) -> DataFrame:
-        calls_t, log_t = stages.open_tables(self.spark, f"{self.work_dir}/tables")
-        plan = self._plan()
-        done = self._done_files()
-        todo = plan if done is None else plan.join(done, "source_file", "left_anti")
+        self._finish_withdrawals()
+        # A commit is done with all its files or not at all.
+        done = [int(path.rpartition("=")[2]) for path in self._complete(f"{self.work_dir}/progress/done")]
+        todo = self._plan().where(~F.col("commit_no").isin(done))
         pending = sorted(r["commit_no"] for r in todo.select("commit_no").distinct().collect())
         if pending:
             validated = self._validate(todo)
         for commit_no in pending:
             ours = F.col("commit_no") == commit_no
-            self._load_commit(commit_no, todo.filter(ours), validated.filter(ours).drop("commit_no"), calls_t, log_t)
-        return calls_t.read_or(self.initial_calls)
+            self._load_commit(commit_no, todo.filter(ours), validated.filter(ours))
+        return self.calls.read_or(self.initial_calls)
+
+    def withdraw(self, start: str) -> DataFrame:
+        """Take out all files whose path starts with ``start``, as if they had never arrived; returns the calls table.
+
+        A call whose row came from such a file gets the row of the last other file
+        that loaded it, else its row in ``initial_calls``, else it goes. The files'
+        rows in the log and in ``quarantine()`` go too, and files of the same paths can
+        be loaded again. The withdrawal is recorded first: if it stops part way,
+        the next withdrawal or load finishes it.
+        """
+        self._finish_withdrawals()
+        if plans := self._complete(self._plan_path()):
+            files = self._standing(self.spark.read.parquet(*plans)).where(F.col("source_file").startswith(start))
+            if not files.isEmpty():
+                files.write.parquet(f"{self.work_dir}/progress/withdrawn/part-{uuid.uuid4().hex}")
+                self.on_step("withdrawal-recorded", 0)
+        self._finish_withdrawals()
+        return self.calls.read_or(self.initial_calls)
+
+    def _finish_withdrawals(self) -> None:
+        for path in self._complete(f"{self.work_dir}/progress/withdrawn"):
+            if self.fs.exists(f"{path}/_finished"):
+                continue
+            files = self.spark.read.parquet(path)
+            if loads := self._commit_outputs("loaded_rows"):
+                rows = self.spark.read.parquet(*loads)
+                keys = rows.join(files.select("source_file", "commit_no"), ["source_file", "commit_no"], "left_semi").select(KEY).distinct()
+                others = self._latest(self._standing(rows).join(keys, KEY, "left_semi"))
+                restored = others
+                if self.initial_calls is not None:
+                    before = self.initial_calls.select(*CALLS_COLUMNS).join(keys, KEY, "left_semi").join(others.select(KEY), KEY, "left_anti")
+                    restored = others.unionByName(before.select(*CALLS_COLUMNS))
+                kept = self.calls.read_or(self.initial_calls).join(keys, KEY, "left_anti").select(*CALLS_COLUMNS)
+                self.calls.commit(kept.unionByName(restored))
+            self.log.commit(self.log.read_or(self.initial_log).join(files.select("run_timestamp"), "run_timestamp", "left_anti"))
+            self.fs.write_text(f"{path}/_finished", "")
+
+    def quarantine(self) -> DataFrame | None:
+        """The rejected records of all files that are loaded, with their reasons; None before the first load."""
+        paths = self._commit_outputs("invalid_records")
+        if not paths:
+            return None
+        schema = T.StructType([*self.raw.schema.fields, T.StructField("commit_no", T.IntegerType()),
+                               T.StructField(validate.ERRORS, T.ArrayType(T.StringType()))])
+        return self._standing(sinks.read_json_records(self.spark, paths, schema)).drop("commit_no")
+
+    def tidy(self, keep: int = 0) -> DataFrame:
+        """Tidy both stored tables, keeping so many earlier states, and remove this run's working data; returns the calls table."""
+        self.calls.tidy(keep)
+        self.log.tidy(keep)
+        while self._validated:
+            self.fs.delete(self._validated.pop())
+        return self.calls.read_or(self.initial_calls)
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        """The row that the last file loaded for each call."""
+        last = F.max_by(F.struct(*CALLS_COLUMNS), F.struct("commit_no", "first_seq"))
+        return rows.groupBy(KEY).agg(last.alias("_row")).select("_row.*")
 
     def _validate(self, files: DataFrame) -> DataFrame:
         """The records of all files to load, validated in one pass and written by commit."""
@@ -168,9 +242,10 @@ class PerFileLoad:
         annotated = validate.annotate(rows, scope=["source_file"])
         path = f"{self.work_dir}/validated/run-{uuid.uuid4().hex[:8]}"
         annotated.write.partitionBy("commit_no").parquet(path)
+        self._validated.append(path)
         return self.spark.read.schema(annotated.schema).parquet(path)
 
-    def _load_commit(self, commit_no: int, files: DataFrame, annotated: DataFrame, calls_t: VersionedTable, log_t: VersionedTable) -> None:
+    def _load_commit(self, commit_no: int, files: DataFrame, annotated: DataFrame) -> None:
         out = f"{self.work_dir}/commits/commit={commit_no:06d}"
         rejected = validate.rejected_rows(annotated).drop("first_seq")
         sinks.write_json_records(rejected, f"{out}/invalid_records")
@@ -178,11 +253,10 @@ class PerFileLoad:
         sinks.write_json_records(audits, f"{out}/run_logs")
 
         valid = validate.valid_rows(annotated)
-        cleaned = clean_ops.clean(valid, scope=["source_file"], keep=["first_seq"], keys_unique=True)
-        latest = cleaned.groupBy(KEY).agg(
-            F.max_by(F.struct(*[F.col(c) for c in CALLS_COLUMNS]), F.col("first_seq")).alias("_row")
-        ).select("_row.*")
-        calls_t.commit(upsert_ops.upsert(calls_t.read_or(self.initial_calls), latest, KEY, CALLS_COLUMNS))
+        cleaned = clean_ops.clean(valid, scope=["source_file"], keep=["first_seq", "commit_no"], keys_unique=True)
+        cleaned.write.mode("overwrite").parquet(f"{out}/loaded_rows")
+        latest = self._latest(self.spark.read.schema(cleaned.schema).parquet(f"{out}/loaded_rows"))
+        self.calls.commit(upsert_ops.upsert(self.calls.read_or(self.initial_calls), latest, KEY, CALLS_COLUMNS))
         self.on_step("calls-written", commit_no)
 
         log_rows = audits.select(
@@ -190,7 +264,7 @@ class PerFileLoad:
             F.col("total_records").alias("records_processed"), "valid_count",
             F.col("invalid_count").alias("rejected_count"),
         )
-        log_t.commit(upsert_ops.upsert(log_t.read_or(self.initial_log), log_rows, "run_timestamp", INGESTION_LOG_COLUMNS))
+        self.log.commit(upsert_ops.upsert(self.log.read_or(self.initial_log), log_rows, "run_timestamp", INGESTION_LOG_COLUMNS))
         self.on_step("log-written", commit_no)
 
         files.select("source_file").write.mode("overwrite").parquet(self._done_path(commit_no))

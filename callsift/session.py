@@ -84,6 +84,10 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._path(p)))
 
+    def size(self, p: str) -> int:
+        """Bytes of a file, or of all files in a folder."""
+        return int(self._fs.getContentSummary(self._path(p)).getLength())
+
     def write_text(self, p: str, text: str) -> None:
         """Write a small file: to a temporary name first, then renamed into place."""
         tmp = f"{p}.tmp-{uuid.uuid4().hex[:8]}"

@@ -30,7 +30,7 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_json_records(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read JSON records back with an explicit schema; a malformed record fails the job."""
     return spark.read.schema(schema).option("mode", "FAILFAST").option("timestampNTZFormat", TIME_FORMAT).json(path)
 

@@ -20,6 +20,9 @@ from callsift.session import FileSystem
 INPUT_PARTITIONS = "spark.callsift.input.partitions"
 _PREFIX = "v"
 _WIDTH = 8
+#: Tidying joins a snapshot's files into files of about this size.
+FILE_BYTES = 256 << 20
+_JOINED = "_joined"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -56,6 +59,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.fs = FileSystem(spark, self.root)
+        self._written: set[int] = set()
 
     def _dir(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:0{_WIDTH}d}"
@@ -110,6 +114,7 @@ class VersionedTable:
         version = max(self._all_numbers() or [0]) + 1
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         df.select(*cols).write.mode("errorifexists").parquet(self._dir(version))
+        self._written.add(version)
         return version
 
     def is_committed(self, version: int) -> bool:
@@ -130,5 +135,38 @@ class VersionedTable:
             return False
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         df.select(*cols).write.mode("overwrite").parquet(path)
+        self._written.add(version)
         return True
 
+    def _join_files(self, version: int) -> int | None:
+        """Write a snapshot again in fewer files, as a new one; None if it has no small files to join."""
+        path = self._dir(version)
+        files = sum(name.startswith("part-") for name in self.fs.list_names(path))
+        wanted = max(1, -(-self.fs.size(path) // FILE_BYTES))
+        if files <= wanted or self.fs.exists(f"{path}/{_JOINED}"):
+            return None
+        joined = self.commit(self.read(version).coalesce(wanted))
+        self.fs.write_text(f"{self._dir(joined)}/{_JOINED}", "")
+        return joined
+
+    def tidy(self, keep: int = 0) -> int:
+        """Join the current snapshot's small files and remove outdated snapshots; returns how many were removed.
+
+        The current state and ``keep`` earlier ones stay readable. The joined files
+        are a new snapshot, written before anything is removed, so the table can be
+        read at every point. Only snapshots that this object wrote are removed;
+        readers of those must have ended.
+        """
+        if keep < 0:
+            raise ValueError("the number of earlier states to keep can't be negative")
+        versions = self.versions()
+        if not versions:
+            return 0
+        joined = self._join_files(versions[-1])
+        kept = versions[-1 - keep :] if joined is None else versions[-1 - keep : -1]
+        outdated = [v for v in versions if v in self._written and v not in kept]
+        for version in outdated:
+            self.fs.delete(self._dir(version))
+            self._written.discard(version)
+        return len(outdated)
+

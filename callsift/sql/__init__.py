@@ -68,6 +68,12 @@ def batch_load_sql() -> str:
     return per_file + body
 
 
+def withdrawn_files_sql() -> str:
+    """The load by file over the other files alone."""
+    others = "WITH call_logs AS (SELECT * FROM call_logs WHERE NOT starts_with(source_file, 'landing/2026-04-28/')),\n"
+    return others + batch_load_sql().removeprefix("WITH ")
+
+
 def version_history_sql() -> str:
     loads = _SLOT.sub(lambda m: "(\n" + render("clean_calls", scope="source_file,", carry="source_file,") + "\n)", _PER_FILE)
     loads = loads.replace("f.first_seq", "f.first_seq, f.received").replace("min(_seq) AS first_seq", "min(_seq) AS first_seq, min(received_at) AS received")
@@ -102,6 +108,8 @@ def result_sql() -> dict[str, str]:
     q["calls_end_to_end"] = render("load_calls_table")
     q["batch_load_by_source_file"] = batch_load_sql()
     q["resume_load_after_stop"] = batch_load_sql()
+    q["tidy_stored_calls"] = batch_load_sql()
+    q["withdraw_landing_files"] = withdrawn_files_sql()
     q["call_version_history"] = version_history_sql()
     q["validate_call_log_lines"] = (
         "SELECT source_file, line_no, call_id, is_valid, validation_errors FROM (" + lines_sql("validated_calls") + ")"

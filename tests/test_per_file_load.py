@@ -66,3 +66,57 @@ def test_a_first_run_without_files(spark, small, work_dir):
     later = PerFileLoad(spark, work_dir, raw.where("_seq < 40"), calls, log, commits=1).run()
     want = PerFileLoad(spark, f"{work_dir}-straight", raw.where("_seq < 40"), calls, log, commits=1).run()
     assert later.exceptAll(want).count() == 0 and later.count() == want.count() > calls.count()
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_withdrawn_files_leave_nothing_behind(spark, small, work_dir):
+    raw, calls, log = _inputs(spark, small)
+    # Small input: calls of the first files arrive again in files of a later day, with another agent.
+    again = raw.where("_seq < 150").withColumns({"_seq": F.col("_seq") + 1_000_000, "agent_id": F.lit("AGT_777"),
+                                                 "source_file": F.concat(F.lit("landing/late/"), "source_file")})
+    raw = raw.where("_seq < 300").unionByName(again).unionByName(again.withColumns({
+        "_seq": F.col("_seq") + 1_000_000, "agent_id": F.lit("AGT_888"), "source_file": F.concat(F.lit("landing/wrong/"), "source_file")})).checkpoint()
+    wrong = F.col("source_file").startswith("landing/wrong/")
+    # Stopped once the withdrawal is recorded: the next one finishes it.
+    def stop(step, commit_no):
+        if step == "withdrawal-recorded":
+            raise StopRequested(step)
+
+    job = PerFileLoad(spark, f"{work_dir}/a", raw, calls, log, commits=3, on_step=stop)
+    loaded = job.run()
+    rejected = job.quarantine()
+    assert loaded.where("agent_id = 'AGT_888'").count() > 0 and rejected.where(wrong).count() > 0
+    with pytest.raises(StopRequested):
+        job.withdraw("landing/wrong/")
+    want = PerFileLoad(spark, f"{work_dir}/b", raw.where(~wrong), calls, log, commits=2)
+    expected = want.run()
+    assert _same(job.withdraw("landing/wrong/"), expected)
+    assert _same(job.withdraw("landing/none/"), expected)
+    assert job.log.read().count() == want.log.read().count()
+    assert _same(job.quarantine(), want.quarantine())
+    # The same paths can be delivered again, corrected.
+    fixed = raw.withColumn("agent_id", F.when(wrong, F.lit("AGT_999")).otherwise(F.col("agent_id")))
+    straight = PerFileLoad(spark, f"{work_dir}/c", fixed, calls, log, commits=1).run()
+    assert _same(PerFileLoad(spark, f"{work_dir}/a", fixed, calls, log, commits=1).run(), straight)
+
+
+def test_tidying_keeps_the_wanted_states(spark, small, work_dir):
+    raw, calls, log = _inputs(spark, small)
+    job = PerFileLoad(spark, work_dir, raw.where("_seq < 400"), calls, log, commits=3)
+    before = job.run().checkpoint()
+    earlier_version = job.calls.versions()[-2]
+    earlier = job.calls.read(earlier_version).checkpoint()
+    job.calls.commit(before.repartition(5))  # an equal state in many small files
+    assert _same(job.tidy(keep=2), before)
+    versions = job.calls.versions()
+    assert len(versions) == 3 and len(job.calls.read().inputFiles()) == 1
+    assert _same(job.calls.read(earlier_version), earlier)
+    job.tidy(keep=2)
+    assert job.calls.versions() == versions
+    more = PerFileLoad(spark, work_dir, raw.where("_seq < 500"), calls, log, commits=1).run()
+    assert more.count() > before.count()
+    job.tidy()
+    assert _same(job.calls.read(), more)
