@@ -37,3 +37,11 @@ def odd(data_root) -> str:
 def work_dir(spark) -> str:
     from callsift.session import new_work_dir
     return new_work_dir(spark, "test")
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as between tables that are too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -34,3 +34,21 @@ def raw_row(seq: int, call_id, **overrides) -> dict:
 
 def raw_frame(spark, rows: list[dict]):
     return spark.createDataFrame([tuple(r[f.name] for f in CALL_LOG_SCHEMA.fields) for r in rows], CALL_LOG_SCHEMA)
+
+
+def shuffled_rows(df, columns: int = 1) -> int:
+    """How many rows of at least so many columns Spark moves between tasks to compute a DataFrame."""
+    df.collect()
+    rows, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec" and node.output().size() >= columns:
+                rows += node.metrics().apply("shuffleRecordsWritten").value()
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows

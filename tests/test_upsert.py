@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from helpers import shuffled_rows
 from pyspark.sql import functions as F
 
 from callsift.operators import upsert
@@ -24,6 +25,14 @@ def test_batch_row_replaces_the_stored_row_whole(spark):
     assert {(r.k, r.v) for r in twice.collect()} == expected
 
 
+def test_stored_rows_outside_the_batch_are_not_moved(spark, no_small_tables):
+    stored = spark.range(20_000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    batch = spark.range(19_990, 20_010).select(F.col("id").cast("string").alias("k"), F.lit(2).alias("v"))
+    out = upsert.upsert(stored, batch, "k", keys=batch.select("k"))
+    assert shuffled_rows(out) < 2_000
+    assert {(r.v, r.n) for r in out.groupBy("v").agg(F.count("*").alias("n")).collect()} == {(1, 19_990), (2, 20)}
+
+
 def test_last_arrival_wins_within_a_batch(spark):
     batch = _kv(spark, [("a", 1, 1), ("a", 2, 2), ("b", 5, 0)])
     out = upsert.upsert(_kv(spark, []), batch, "k", ["k", "v", "o"], order="o")
