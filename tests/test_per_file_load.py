@@ -38,6 +38,21 @@ def test_commits_equal_one_upsert_per_file(spark, small, work_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_calls_of_one_file_are_not_compared(spark, small, work_dir, monkeypatch):
+    raw, calls, log = _inputs(spark, small)
+    compared, latest = [], PerFileLoad._latest
+
+    def count_first(rows):
+        compared.append(rows.count())
+        return latest(rows)
+
+    monkeypatch.setattr(PerFileLoad, "_latest", staticmethod(count_first))
+    PerFileLoad(spark, work_dir, raw, calls, log, commits=1).run()
+    loaded = spark.read.parquet(f"{work_dir}/commits/commit=000000/loaded_rows")
+    repeated = loaded.groupBy("call_id").count().where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    assert repeated <= compared[0] < loaded.count() / 4
+
+
 @pytest.mark.parametrize("stop_at", ["calls-written", "log-written", "progress-written"])
 def test_resume_after_stop_equals_uninterrupted(spark, small, work_dir, stop_at):
     raw, calls, log = _inputs(spark, small)
