@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from helpers import shuffled_rows
 from pyspark.sql import functions as F
 
 from callsift.operators import history
@@ -32,3 +33,14 @@ def test_versions_in_steps_equal_versions_at_once(spark):
         assert [(r.call_id, r.version_no, r.agent_id, day(r.valid_from), day(r.valid_to)) for r in got] == want
     then = history.calls_as_of(at_once, dt.datetime(2026, 1, 3, 12)).collect()
     assert {r.call_id: r.agent_id for r in then} == {"a": "y", "b": "x", "c": "z"}
+
+
+def test_calls_loaded_once_are_not_moved(spark, no_small_tables):
+    calls = _calls(spark, [("a", "x", 1.0, 1, 1)]).drop("call_id").crossJoin(spark.range(3000).select(F.concat(F.lit("CALL_"), "id").alias("call_id")))
+    again = calls.where("call_id < 'CALL_11'").withColumns({"agent_id": F.lit("y"), "first_seq": F.lit(2).cast("long")})
+    versions = history.version_starts(calls.union(again.select(*calls.columns))).checkpoint()
+    assert versions.count() == calls.count() + again.count()
+    ends = history.with_ends(versions)
+    assert ends.where("valid_to is not null").count() == again.count()
+    # All keys are counted, but only whole rows of calls with several versions are brought together.
+    assert shuffled_rows(ends, columns=10) == 2 * again.count()
