@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from helpers import ABSENT, raw_frame, raw_row
+import pytest
+from helpers import ABSENT, raw_frame, raw_row, shuffled_rows
 
 from callsift.operators import validate
 
@@ -129,3 +130,11 @@ def test_hot_key_holding_a_third_of_rows(spark):
         if not expected:
             accepted.add(key)
         assert got[i] == expected, i
+
+
+@pytest.mark.parametrize("scope", [[], ["source_file"]])
+def test_keys_are_shuffled_once(spark, no_small_tables, scope):
+    raw = raw_frame(spark, [raw_row(i, f"C{i}") for i in range(300)] + [raw_row(300, "C7")])
+    annotated = validate.annotate(raw, scope=scope)
+    assert shuffled_rows(annotated) < 450
+    assert annotated.where("not is_valid").count() == 1
