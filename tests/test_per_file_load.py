@@ -135,3 +135,25 @@ def test_tidying_keeps_the_wanted_states(spark, small, work_dir):
     assert more.count() > before.count()
     job.tidy()
     assert _same(job.calls.read(), more)
+
+
+def test_a_restart_loads_what_the_stopped_run_validated(spark, small, work_dir):
+    raw, calls, log = _inputs(spark, small)
+    raw = raw.where("_seq < 400")
+    last = raw.orderBy(F.desc("_seq")).first()["source_file"]
+
+    def stop(step, commit_no):
+        raise StopRequested(step)
+
+    with pytest.raises(StopRequested):
+        PerFileLoad(spark, f"{work_dir}/a", raw, calls, log, commits=3, on_step=stop).run()
+    # Before the restart, a file that isn't loaded yet is withdrawn.
+    PerFileLoad(spark, f"{work_dir}/a", raw, calls, log).withdraw(last)
+    others = raw.where(F.col("source_file") != last)
+    job = PerFileLoad(spark, f"{work_dir}/a", others, calls, log)
+    straight = PerFileLoad(spark, f"{work_dir}/b", others, calls, log, commits=1)
+    assert _same(job.run(), straight.run())
+    assert len(job.fs.list_names(f"{work_dir}/a/validated")) == 1
+    # The withdrawn file arrives again, with new ones.
+    more = spark.read.parquet(f"{small}/call_logs.parquet").where("_seq < 500")
+    assert _same(PerFileLoad(spark, f"{work_dir}/a", more, calls, log).run(), PerFileLoad(spark, f"{work_dir}/c", more, calls, log).run())
